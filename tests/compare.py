@@ -46,7 +46,19 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else f"{v:.6e}") for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(v, bool):
+            out.append((1, float(v), ""))
+        elif isinstance(v, int):
+            out.append((1, float(v), ""))
+        elif isinstance(v, float):
+            out.append((1, round(v, 4), ""))
+        else:
+            out.append((2, 0.0, str(v)))
+    return tuple(out)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-6):

@@ -56,7 +56,7 @@ def purchase_log(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _complete_rows(purchases: DataFrame) -> DataFrame:
+def complete_rows(purchases: DataFrame) -> DataFrame:
     """Rows with a date, a price, a customer id and a known channel (scan-level tests)."""
     return purchases.where(
         F.col("t_dat").isNotNull()
@@ -81,7 +81,7 @@ def _typed(rows: DataFrame) -> DataFrame:
 
 def accepted_purchases(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
     """The purchase rows that become facts, keyed by business ids."""
-    rows = _complete_rows(purchases)
+    rows = complete_rows(purchases)
     rows = rows.join(articles.select("article_id"), "article_id", "left_semi")
     rows = rows.join(customers.select("customer_id"), "customer_id", "left_semi")
     return _typed(rows)
@@ -96,7 +96,7 @@ def accepted_with_articles(
     membership test, so the fact side is shuffled once per key.  An article id
     whose kept columns disagree fails the job.
     """
-    rows = _complete_rows(purchases)
+    rows = complete_rows(purchases)
     rows = rows.join(customers.select("customer_id"), "customer_id", "left_semi")
     rows = _typed(rows)
     return rows.join(article_attributes(articles), "article_id", "inner")

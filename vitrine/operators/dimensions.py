@@ -191,3 +191,28 @@ def date_dimension(
         (_as_date(end) if end is not None else F.col("_hi")).alias("max_date"),
     )
     return calendar_from_bounds(bounds)
+
+
+DATE_DIMENSION_SQL = """
+WITH b AS (SELECT min(CAST(t_dat AS DATE)) AS lo, max(CAST(t_dat AS DATE)) AS hi FROM purchases WHERE t_dat IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS full_date FROM b)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       strftime(full_date, '%B') AS month_name, CAST(weekofyear(full_date) AS INTEGER) AS week,
+       CAST(day(full_date) AS INTEGER) AS day
+FROM d
+"""
+
+ARTICLE_DIMENSION_SQL = """
+WITH a AS (
+  SELECT DISTINCT article_id, product_code, product_type_no, product_group_name,
+         graphical_appearance_no, colour_group_name, garment_group_name
+  FROM articles
+)
+SELECT CAST(row_number() OVER (ORDER BY article_id) AS INTEGER) AS article_key, * FROM a
+"""
+
+CUSTOMER_DIMENSION_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, CAST(round(age) AS INTEGER) AS age, postal_code FROM customers)
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS customer_key, customer_id, age, postal_code FROM c
+"""
