@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs.common import accepted, accepted_articles, inputs
 from vitrine.operators.cleanse import accepted_purchases
-from vitrine.plans import customers, products
+from vitrine.plans import approx, customers, products
 
 
 def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,23 @@ def sales_cube_group_channel_year(spark: SparkSession, data_dir: str) -> DataFra
 
 def basket_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.basket_summary_monthly(accepted(spark, data_dir))
+
+
+def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.co_purchase_pairs(accepted(spark, data_dir))
+
+
+def approx_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_buyers_by_month(accepted(spark, data_dir))
+
+
+def approx_price_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_group(accepted_articles(spark, data_dir))
+
+
+def approx_heavy_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_articles(accepted(spark, data_dir))
+
+
+def sales_forecast_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sales_forecast_by_group(accepted_articles(spark, data_dir))

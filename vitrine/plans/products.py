@@ -215,3 +215,58 @@ SELECT month, count(*) AS baskets, CAST(sum(items) AS DOUBLE) / count(*) AS avg_
        sum(value) / count(*) AS avg_value, max(items) AS max_items
 FROM b GROUP BY month
 """
+
+
+# How many of the most frequent articles seed the lower bound of the k-th
+# pair count.  Any value gives the exact answer; a larger one prunes more.
+PAIR_SEED_ARTICLES = 200
+
+
+def _pair_counts(items: DataFrame) -> DataFrame:
+    """Baskets per article pair (a < b) from distinct (basket, article) rows."""
+    a = items.select(*BASKET_KEY, F.col("article_id").alias("article_a"))
+    b = items.select(*BASKET_KEY, F.col("article_id").alias("article_b"))
+    pairs = a.join(b, list(BASKET_KEY), "inner").where(F.col("article_a") < F.col("article_b"))
+    return pairs.groupBy("article_a", "article_b").agg(F.count(F.lit(1)).alias("baskets"))
+
+
+def co_purchase_pairs(accepted: DataFrame, k: int = 100, seed_articles: int = PAIR_SEED_ARTICLES) -> DataFrame:
+    """The k article pairs bought together in the most baskets (customer, date, channel).
+
+    Exact, without pairing every article of every basket: a pair found in T
+    baskets needs both articles in at least T baskets.  The pairs among the
+    ``seed_articles`` most frequent articles give a lower bound T on the k-th
+    best pair count; only articles in at least T baskets are then paired, and
+    every pair reaching T is counted, so ties at the boundary are kept.
+    """
+    items = accepted.select(*BASKET_KEY, "article_id").distinct()
+    support = items.groupBy("article_id").agg(F.count(F.lit(1)).alias("support"))
+    seeds = support.orderBy(F.col("support").desc(), "article_id").limit(seed_articles)
+    # At most seed_articles rows: a bounded broadcast.
+    seed_items = items.join(F.broadcast(seeds.select("article_id")), "article_id", "left_semi")
+    kth = _pair_counts(seed_items).orderBy(F.col("baskets").desc()).limit(k)
+    bound_row = kth.agg(F.count(F.lit(1)).alias("n"), F.min("baskets").alias("t")).first()
+    threshold = int(bound_row["t"]) if bound_row["n"] >= k else 1
+    frequent = support.where(F.col("support") >= threshold).select("article_id")
+    candidates = items.join(frequent, "article_id", "left_semi")
+    pairs = _pair_counts(candidates).where(F.col("baskets") >= threshold)
+    order = [F.col("baskets").desc(), F.col("article_a").asc(), F.col("article_b").asc()]
+    top = pairs.orderBy(*order).limit(k)
+    # k rows after the limit: ranking them in one partition is bounded.
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select(rank.alias("rank"), "article_a", "article_b", "baskets")
+
+
+CO_PURCHASE_PAIRS_SQL = "WITH" + ACCEPTED_SQL_CTE + """,
+items AS (SELECT DISTINCT customer_id, purchase_date, sales_channel_id, article_id FROM accepted),
+pairs AS (
+  SELECT x.article_id AS article_a, y.article_id AS article_b, count(*) AS baskets
+  FROM items x JOIN items y
+    ON x.customer_id = y.customer_id AND x.purchase_date = y.purchase_date
+   AND x.sales_channel_id = y.sales_channel_id AND x.article_id < y.article_id
+  GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY baskets DESC, article_a, article_b) AS INTEGER) AS rank,
+       article_a, article_b, baskets
+FROM pairs ORDER BY baskets DESC, article_a, article_b LIMIT 100
+"""
