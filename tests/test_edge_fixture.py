@@ -158,3 +158,10 @@ def test_days_to_second_purchase_buckets(accepted):
     got = {r.bucket: r.buyers for r in customers.days_to_second_purchase(accepted).collect()}
     # c1: 2019-02-28 -> 2019-03-15 (15 days); c2: 2019-03-15 -> 2020-02-28; c3: 2020-02-29 -> 2020-08-31; c4 once.
     assert got == {"1-30": 1, "31-90": 0, "91-180": 0, "181+": 2, "none": 1}
+
+
+def test_kpis_without_accepted_rows(spark):
+    p = fx.purchases(spark, [("2020-01-01", "nobody", 101, 1.0, 1)])
+    acc = cleanse.accepted_purchases(p, fx.articles(spark), fx.customers(spark))
+    row = sales.overview_kpis(acc, fx.customers(spark)).first()
+    assert (row.sales, row.units, row.avg_price, row.buyers, row.customer_base) == (None, 0, None, 0, 5)

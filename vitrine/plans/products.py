@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import SEASONS, season
 from vitrine.functions.numeric import safe_divide
 from vitrine.operators.cleanse import ACCEPTED_ARTICLES_SQL_CTE, ACCEPTED_SQL_CTE
-from vitrine.plans.sales import channel_name
+from vitrine.plans.sales import buyer_rollup, channel_name
 
 CATEGORY_ATTRIBUTES = ("product_group_name", "colour_group_name", "garment_group_name")
 
@@ -148,9 +148,8 @@ FROM agg
 
 def buyers_by_product_group(accepted_articles: DataFrame) -> DataFrame:
     """Distinct buyers and units per product group and month."""
-    return accepted_articles.groupBy("month", "product_group_name").agg(
-        F.count_distinct("customer_id").alias("buyers"), F.count(F.lit(1)).alias("units")
-    )
+    agg = buyer_rollup(accepted_articles, ["month", "product_group_name"])
+    return agg.select("month", "product_group_name", "buyers", "units")
 
 
 BUYERS_BY_PRODUCT_GROUP_SQL = "WITH" + ACCEPTED_ARTICLES_SQL_CTE + """
@@ -161,13 +160,8 @@ FROM accepted_articles GROUP BY 1, 2
 
 def sales_cube_group_channel_year(accepted_articles: DataFrame) -> DataFrame:
     """Sales, units and buyers by year, channel and product group."""
-    agg = accepted_articles.groupBy(
-        F.year("purchase_date").alias("year"), "sales_channel_id", "product_group_name"
-    ).agg(
-        F.sum("price").alias("sales"),
-        F.count(F.lit(1)).alias("units"),
-        F.count_distinct("customer_id").alias("buyers"),
-    )
+    rows = accepted_articles.withColumn("year", F.year("purchase_date"))
+    agg = buyer_rollup(rows, ["year", "sales_channel_id", "product_group_name"])
     return agg.select(
         F.col("year").cast("int").alias("year"),
         channel_name("sales_channel_id").alias("channel_name"),

@@ -43,11 +43,27 @@ def sales_measures(price: str = "price") -> list[Column]:
     ]
 
 
+def buyer_rollup(rows: DataFrame, keys: list) -> DataFrame:
+    """Sales, units and distinct buyers per ``keys``, in two aggregation steps.
+
+    First per (keys, customer), then per keys, counting one row per buyer.
+    Both steps combine map-side, so a hot group or a heavy customer never
+    reaches one task as raw rows; it also plans fewer stages than a
+    distinct aggregate.
+    """
+    per_buyer = rows.groupBy(*keys, "customer_id").agg(
+        F.sum("price").alias("_sales"), F.count(F.lit(1)).alias("_units")
+    )
+    return per_buyer.groupBy(*keys).agg(
+        F.sum("_sales").alias("sales"),
+        F.sum("_units").alias("units"),
+        F.count(F.lit(1)).alias("buyers"),
+    )
+
+
 def monthly_sales_by_channel(accepted: DataFrame) -> DataFrame:
     """Sales, units, average price and distinct buyers per month and channel."""
-    agg = accepted.groupBy("month", "sales_channel_id").agg(
-        *sales_measures(), F.count_distinct("customer_id").alias("buyers")
-    )
+    agg = buyer_rollup(accepted, ["month", "sales_channel_id"])
     return agg.select(
         "month",
         channel_name("sales_channel_id").alias("channel_name"),
@@ -70,10 +86,11 @@ FROM accepted GROUP BY month, sales_channel_id
 def overview_kpis(accepted: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: sales, units, average price, buyers and the size of the customer base."""
     base = customers.agg(F.count_distinct("customer_id").alias("customer_base"))
-    kpis = accepted.agg(*sales_measures(), F.count_distinct("customer_id").alias("buyers"))
+    kpis = buyer_rollup(accepted, [])
+    # Over no accepted rows the sums are null; units and buyers are counts, so 0.
     return kpis.select(
         "sales",
-        "units",
+        F.coalesce("units", F.lit(0)).alias("units"),
         safe_divide("sales", "units").alias("avg_price"),
         "buyers",
         base.scalar().alias("customer_base"),
@@ -216,9 +233,7 @@ SELECT week, sales, sales / NULLIF(avg(sales) OVER (), 0) AS index FROM agg
 
 def weekly_sales(accepted: DataFrame) -> DataFrame:
     """Sales, units and buyers per ISO week (Monday to Sunday)."""
-    agg = accepted.groupBy(week_start("purchase_date").alias("week_start")).agg(
-        *sales_measures(), F.count_distinct("customer_id").alias("buyers")
-    )
+    agg = buyer_rollup(accepted.withColumn("week_start", week_start("purchase_date")), ["week_start"])
     return agg.select(
         iso_year("week_start").alias("iso_year"),
         iso_week("week_start").alias("iso_week"),
