@@ -165,3 +165,20 @@ def test_kpis_without_accepted_rows(spark):
     acc = cleanse.accepted_purchases(p, fx.articles(spark), fx.customers(spark))
     row = sales.overview_kpis(acc, fx.customers(spark)).first()
     assert (row.sales, row.units, row.avg_price, row.buyers, row.customer_base) == (None, 0, None, 0, 5)
+
+
+def test_star_constraint_report(spark, tables, scratch):
+    from vitrine.plans.star import build_star, constraint_report
+    from vitrine.plans.warehouse import stage_star
+
+    good = {(r.constraint_type, r.constraint_name): r.violating_rows
+            for r in constraint_report(stage_star(build_star(*tables), f"{scratch}/good")).collect()}
+    assert len(good) == 4 + 7 + 19 and set(good.values()) == {0}
+    short = build_star(*tables, calendar_start="2019-01-01", calendar_end="2020-03-31")
+    bad = {r.constraint_name: r.violating_rows for r in constraint_report(stage_star(short, f"{scratch}/bad")).collect()}
+    assert bad["f_transactions.date_key"] == 1
+
+
+def test_rejects_by_reason(tables):
+    got = {(r.month, r.reason): r.rows for r in quality.rejects_by_reason_monthly(*tables).collect()}
+    assert got == {("2020-08", "unknown_customer"): 1, ("2020-08", "unknown_article"): 1, ("2020-08", "unknown_channel"): 1}

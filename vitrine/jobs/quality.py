@@ -35,3 +35,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     i = inputs(spark, data_dir)
     return quality.load_audit(i.purchases, i.articles, i.customers)
+
+
+def rejects_by_reason_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = inputs(spark, data_dir)
+    return quality.rejects_by_reason_monthly(i.purchases, i.articles, i.customers)

@@ -17,6 +17,7 @@ from vitrine.operators.subset import subset_trailing
 from vitrine.plans import exports, fact_store, warehouse
 from vitrine.plans.staging import stage_subset
 from vitrine.plans.star import build_star as build
+from vitrine.plans.star import constraint_report
 from vitrine.sources import jdbc
 from vitrine.workspace import _is_local, run_dir
 
@@ -141,3 +142,11 @@ def write_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     i = inputs(spark, data_dir)
     tables = {"purchases": i.purchases, "articles": i.articles, "customers": i.customers}
     return exports.write_csv_exports(tables, out_dir or run_dir(spark, "csv"))
+
+
+def star_constraint_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and stage the star without publishing it, and report every constraint's violations."""
+    i = inputs(spark, data_dir)
+    star = build(i.purchases, i.articles, i.customers)
+    staged = warehouse.stage_star(star, out_dir or run_dir(spark, "star-check"))
+    return constraint_report(staged)
