@@ -175,8 +175,10 @@ def test_star_constraint_report(spark, tables, scratch):
             for r in constraint_report(stage_star(build_star(*tables), f"{scratch}/good")).collect()}
     assert len(good) == 4 + 7 + 19 and set(good.values()) == {0}
     short = build_star(*tables, calendar_start="2019-01-01", calendar_end="2020-03-31")
-    bad = {r.constraint_name: r.violating_rows for r in constraint_report(stage_star(short, f"{scratch}/bad")).collect()}
-    assert bad["f_transactions.date_key"] == 1
+    bad = {(r.constraint_type, r.constraint_name): r.violating_rows
+           for r in constraint_report(stage_star(short, f"{scratch}/bad")).collect()}
+    assert bad[("foreign_key", "f_transactions.date_key")] == 1
+    assert sum(bad.values()) == 1
 
 
 def test_rejects_by_reason(tables):
