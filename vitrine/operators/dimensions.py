@@ -73,6 +73,23 @@ def raise_on_conflicts(df: DataFrame, key: str, attrs: tuple[str, ...] | list[st
         raise KeyConflictError(f"conflicting rows for {what}: {sample}")
 
 
+def raise_on_dimension_conflicts(articles: DataFrame, customers: DataFrame) -> None:
+    """Eager check of both dimensions in one job: raise naming up to 20 conflicting ids per table."""
+    a = conflicting_keys(article_rows(articles), "article_id", ARTICLE_ATTRIBUTES).select(
+        F.lit("article_id").alias("what"), F.col("article_id").cast("string").alias("id")
+    )
+    c = conflicting_keys(customer_rows(customers), "customer_id", ("age", "postal_code")).select(
+        F.lit("customer_id").alias("what"), F.col("customer_id").alias("id")
+    )
+    found: dict[str, list[str]] = {}
+    for r in a.limit(20).unionByName(c.limit(20)).collect():
+        found.setdefault(r["what"], []).append(r["id"])
+    if found:
+        raise KeyConflictError(
+            "; ".join(f"conflicting rows for {what}: {sorted(ids)}" for what, ids in sorted(found.items()))
+        )
+
+
 def article_rows(articles: DataFrame) -> DataFrame:
     """The catalogue narrowed to the seven kept columns."""
     return articles.select("article_id", *ARTICLE_ATTRIBUTES)

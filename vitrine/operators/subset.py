@@ -30,11 +30,27 @@ OCCURRENCE_CHUNK = 100_000
 
 @dataclass(frozen=True)
 class Subset:
-    """Kept purchase rows (with ``month``) and the catalogue and register rows they reference."""
+    """Kept purchase rows (with ``month``) and the catalogue and register rows they reference.
+
+    The article and customer cuts are derived from the kept rows on demand,
+    so a writer can cut them from the purchases it has already written
+    instead of recomputing the selection.
+    """
 
     purchases: DataFrame
-    articles: DataFrame
-    customers: DataFrame
+    all_articles: DataFrame
+    all_customers: DataFrame
+
+    @property
+    def articles(self) -> DataFrame:
+        return semi_join_articles(self.all_articles, self.purchases)
+
+    @property
+    def customers(self) -> DataFrame:
+        return semi_join_customers(self.all_customers, self.purchases)
+
+    def with_purchases(self, kept: DataFrame) -> "Subset":
+        return Subset(kept, self.all_articles, self.all_customers)
 
 
 def _as_date(value) -> dt.date | None:
@@ -181,7 +197,7 @@ def retained_keys(kept: DataFrame) -> DataFrame:
 
 
 def _cut(purchases: DataFrame, articles: DataFrame, customers: DataFrame, kept: DataFrame) -> Subset:
-    return Subset(kept, semi_join_articles(articles, kept), semi_join_customers(customers, kept))
+    return Subset(kept, articles, customers)
 
 
 def subset_by_dates(purchases: DataFrame, articles: DataFrame, customers: DataFrame, start=None, end=None) -> Subset:

@@ -11,6 +11,7 @@ holding a third of all rows is never gathered into one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,22 +234,28 @@ def co_purchase_pairs(accepted: DataFrame, k: int = 100, seed_articles: int = PA
     best pair count; only articles in at least T baskets are then paired, and
     every pair reaching T is counted, so ties at the boundary are kept.
     """
-    items = accepted.select(*BASKET_KEY, "article_id").distinct()
-    support = items.groupBy("article_id").agg(F.count(F.lit(1)).alias("support"))
-    seeds = support.orderBy(F.col("support").desc(), "article_id").limit(seed_articles)
-    # At most seed_articles rows: a bounded broadcast.
-    seed_items = items.join(F.broadcast(seeds.select("article_id")), "article_id", "left_semi")
-    kth = _pair_counts(seed_items).orderBy(F.col("baskets").desc()).limit(k)
-    bound_row = kth.agg(F.count(F.lit(1)).alias("n"), F.min("baskets").alias("t")).first()
-    threshold = int(bound_row["t"]) if bound_row["n"] >= k else 1
-    frequent = support.where(F.col("support") >= threshold).select("article_id")
-    candidates = items.join(frequent, "article_id", "left_semi")
-    pairs = _pair_counts(candidates).where(F.col("baskets") >= threshold)
-    order = [F.col("baskets").desc(), F.col("article_a").asc(), F.col("article_b").asc()]
-    top = pairs.orderBy(*order).limit(k)
-    # k rows after the limit: ranking them in one partition is bounded.
-    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return top.select(rank.alias("rank"), "article_a", "article_b", "baskets")
+    spark = accepted.sparkSession
+    # Read by every pass below; kept (memory, then disk) instead of recomputed,
+    # and released once the k pairs are known.
+    items = accepted.select(*BASKET_KEY, "article_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        support = items.groupBy("article_id").agg(F.count(F.lit(1)).alias("support"))
+        seeds = support.orderBy(F.col("support").desc(), "article_id").limit(seed_articles)
+        # At most seed_articles rows: a bounded broadcast.
+        seed_items = items.join(F.broadcast(seeds.select("article_id")), "article_id", "left_semi")
+        kth = _pair_counts(seed_items).orderBy(F.col("baskets").desc()).limit(k)
+        bound_row = kth.agg(F.count(F.lit(1)).alias("n"), F.min("baskets").alias("t")).first()
+        threshold = int(bound_row["t"]) if bound_row["n"] >= k else 1
+        frequent = support.where(F.col("support") >= threshold).select("article_id")
+        candidates = items.join(frequent, "article_id", "left_semi")
+        pairs = _pair_counts(candidates).where(F.col("baskets") >= threshold)
+        order = [F.col("baskets").desc(), F.col("article_a").asc(), F.col("article_b").asc()]
+        top = pairs.orderBy(*order).limit(k).collect()
+    finally:
+        items.unpersist()
+    # The answer is the k best pairs (a bounded list), ranked in order.
+    ranked = [(n + 1, r["article_a"], r["article_b"], r["baskets"]) for n, r in enumerate(top)]
+    return spark.createDataFrame(ranked, "rank int, article_a bigint, article_b bigint, baskets bigint")
 
 
 CO_PURCHASE_PAIRS_SQL = "WITH" + ACCEPTED_SQL_CTE + """,
