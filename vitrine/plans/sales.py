@@ -177,18 +177,25 @@ FROM daily d LEFT JOIN daily p ON p.purchase_date = CAST(d.purchase_date - INTER
 """
 
 
-def channel_share_monthly(accepted: DataFrame) -> DataFrame:
-    """Per month and channel: sales and the channel's share of the month's sales."""
-    agg = accepted.groupBy("month", "sales_channel_id").agg(F.sum("price").alias("sales"))
-    month_total = F.sum("sales").over(Window.partitionBy("month"))
+def channel_share(accepted: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Per group of ``by`` (overall when empty) and channel: sales and the channel's share."""
+    by = list(by)
+    agg = accepted.groupBy(*by, "sales_channel_id").agg(F.sum("price").alias("sales"))
+    # Aggregated rows: at most two channels per group.
+    total = F.sum("sales").over(Window.partitionBy(*by))
     return agg.select(
-        "month",
+        *by,
         channel_name("sales_channel_id").alias("channel_name"),
         "sales",
-        safe_divide(F.col("sales"), month_total).alias("share"),
+        safe_divide(F.col("sales"), total).alias("share"),
     )
 
 
+def channel_share_monthly(accepted: DataFrame) -> DataFrame:
+    """Per month and channel: sales and the channel's share of the month's sales."""
+    return channel_share(accepted, ["month"])
+
+
 CHANNEL_SHARE_MONTHLY_SQL = "WITH" + ACCEPTED_SQL_CTE + """,
 agg AS (SELECT month, sales_channel_id, sum(price) AS sales FROM accepted GROUP BY 1, 2)
 SELECT month, CASE sales_channel_id WHEN 1 THEN 'Store' WHEN 2 THEN 'Online' END AS channel_name,
