@@ -1,7 +1,8 @@
 """A month-partitioned fact store that loads, resumes and replaces one month at a time.
 
 Facts are accepted purchase rows stored under one folder per purchase month.
-Each month is written with dynamic partition overwrite, which stages the
+The log is read once per load into a month-split staging area; each month
+is then written with dynamic partition overwrite, which stages the
 month's files and swaps the month folder in as one unit, so a month is
 never left half written and rewriting a month replaces it whole.  A commit
 log beside the data (``_commits``, ignored by readers of the store) records
@@ -10,11 +11,14 @@ any other month from scratch.
 
 The month list is bounded by the calendar span, so iterating over it on the
 driver is a loop over a few dozen distributed writes, not over data.
+Staging folders are kept (hidden from readers) and can be cleared by the
+operator once a load has finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,10 +108,14 @@ def store_summary(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def months_of(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> list[str]:
-    """Months with at least one accepted row (bounded by the calendar span)."""
-    acc = accepted_purchases(purchases, articles, customers)
-    return sorted(r[0] for r in acc.select("month").distinct().collect())
+def _staged_months(staged: DataFrame) -> list[str]:
+    """Month folders of a staged dataset, from its file listing (no data is read)."""
+    months = set()
+    for path in staged.inputFiles():
+        for part in path.split("/"):
+            if part.startswith("month="):
+                months.add(part[len("month="):])
+    return sorted(months)
 
 
 def load_by_month(
@@ -119,20 +127,35 @@ def load_by_month(
 ) -> list[str]:
     """Load every month not yet committed, committing each one after its write.
 
-    ``max_months`` stops after that many months in this run (a planned
-    pause); calling again resumes.  Returns the months loaded in this run.
+    The log is read once: accepted rows are staged under one folder per
+    month inside the store's hidden ``_staging`` area, then each month is
+    swapped into the store from its own staging folder (a partition-pruned
+    read) and recorded in the commit log.  ``max_months`` stops after that
+    many months in this run (a planned pause); calling again resumes.
+    Returns the months loaded in this run.
     """
     spark = purchases.sparkSession
     done = committed_months(spark, store)
-    todo = [m for m in months_of(purchases, articles, customers) if m not in done]
+    staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
+    store_rows(purchases, articles, customers).hint("rebalance", "month").write.mode(
+        "overwrite"
+    ).partitionBy("month").parquet(staging)
+    staged = read_store(spark, staging)
+    todo = [m for m in _staged_months(staged) if m not in done]
     if max_months is not None:
         todo = todo[:max_months]
     for month in todo:
-        replace_month(month_rows(purchases, articles, customers, month), store, month)
+        replace_month(staged.where(F.col("month") == month), store, month)
         _record_commit(spark, store, month)
     return todo
 
 
+def months_of(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> list[str]:
+    """Months with at least one accepted row (bounded by the calendar span)."""
+    acc = accepted_purchases(purchases, articles, customers)
+    return sorted(r[0] for r in acc.select("month").distinct().collect())
+
+
 def replace_month_facts(
     purchases: DataFrame, articles: DataFrame, customers: DataFrame, store: str, month: str
 ) -> None:
