@@ -83,10 +83,14 @@ def _record_commit(spark: SparkSession, store: str, month: str) -> None:
     row.write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
 
 
-def replace_month(rows: DataFrame, store: str, month: str) -> None:
-    """Swap ``rows`` (all of one month) into the store as that month's facts."""
+def replace_month(rows: DataFrame, store: str, month: str, may_be_empty: bool = True) -> None:
+    """Swap ``rows`` (all of one month) into the store as that month's facts.
+
+    A month with no rows replaces the month folder with an empty one; pass
+    ``may_be_empty=False`` for rows known to be non-empty to skip that check.
+    """
     part = rows.where(F.col("month") == month)
-    if part.limit(1).count() == 0:
+    if may_be_empty and part.limit(1).count() == 0:
         # No facts this month: replace the month folder with an empty one.
         spark = rows.sparkSession
         empty = spark.createDataFrame([], FACT_STORE_SCHEMA)
@@ -145,7 +149,8 @@ def load_by_month(
     if max_months is not None:
         todo = todo[:max_months]
     for month in todo:
-        replace_month(staged.where(F.col("month") == month), store, month)
+        # Staged month folders exist only for months with rows.
+        replace_month(staged.where(F.col("month") == month), store, month, may_be_empty=False)
         _record_commit(spark, store, month)
     return todo
 

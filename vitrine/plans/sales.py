@@ -36,7 +36,7 @@ def channel_name(c: Column | str) -> Column:
 
 
 def sales_measures(price: str = "price") -> list[Column]:
-    """Total sales, units and average price of the rows in a group."""
+    """Total sales and units of the rows in a group."""
     return [
         F.sum(price).alias("sales"),
         F.count(F.lit(1)).alias("units"),

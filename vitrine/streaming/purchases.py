@@ -157,9 +157,10 @@ def daily_late_cutoff(partials: DataFrame) -> DataFrame:
 class FirstPurchases:
     """Per batch: each customer's earliest landing time and purchase date; new customers emitted once.
 
-    A customer is new in a batch when no earlier batch holds it.  The check
-    reads the partials of earlier batches only, so replaying a batch emits
-    the same customers again into the same folder.
+    A customer is new in a batch when no earlier batch emitted it.  The check
+    reads what earlier batches emitted (one row per customer, so it grows
+    with customers, not with batches), so replaying a batch emits the same
+    customers again into the same folder.
     """
 
     def __init__(self, articles: DataFrame, customers: DataFrame, partials: str, emitted: str):
@@ -176,7 +177,7 @@ class FirstPurchases:
         mine = spark.read.parquet(_batch_path(self.partials, batch_id))
         if batch_id > 0:
             try:
-                earlier = spark.read.parquet(self.partials).where(F.col("batch_id") < batch_id)
+                earlier = spark.read.parquet(self.emitted).where(F.col("batch_id") < batch_id)
                 mine = mine.join(earlier.select("customer_id"), "customer_id", "left_anti")
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
