@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 import fixture_tables as fx
@@ -103,4 +101,3 @@ def test_database_export_round_trip(spark, scratch):
     assert set(facts.columns) == {"datekey", "articlekey", "customerkey", "channelkey", "price", "quantity"}
     assert dict(exports.database_counts(spark, url).collect())["d_date"] == 551
     assert str(facts.schema["price"].dataType) == "DecimalType(10,2)"
-    assert os.path.sep

@@ -76,7 +76,9 @@ def test_bernoulli_sample_within_bounds(spark, small_dir):
     for month, n in total.items():
         k = kept.get(month, 0)
         assert abs(k - n * frac) <= 4 * math.sqrt(n * frac * (1 - frac)) + 1
-    assert subset.sample_by_month(p, frac, 5).exceptAll(p.withColumn("month", F.lit(None))).count() >= 0
+    # Kept rows are input rows unchanged: a sub-multiset of the input.
+    kept_rows = subset.sample_by_month(p, frac, 5).drop("month")
+    assert kept_rows.exceptAll(p).count() == 0
 
 
 def test_cohort_revenue_sums_to_spend(spark, small_dir):

@@ -19,7 +19,7 @@ from vitrine.plans.staging import stage_subset
 from vitrine.plans.star import build_star as build
 from vitrine.plans.star import constraint_report
 from vitrine.sources import jdbc
-from vitrine.workspace import _is_local, run_dir
+from vitrine.workspace import is_local, run_dir
 
 
 def date_dimension(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -56,7 +56,7 @@ def _database_url(spark: SparkSession, url: str | None) -> str:
     url = url or spark.conf.get("vitrine.jdbc.url", None)
     if url:
         return url
-    if not _is_local(spark):
+    if not is_local(spark):
         raise RuntimeError("set vitrine.jdbc.url to the target database")
     return jdbc.local_derby_url()
 

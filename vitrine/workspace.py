@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """True for a local-mode session (driver and executors in one JVM)."""
     return spark.sparkContext.master.startswith("local")
 
 
@@ -26,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
