@@ -130,6 +130,8 @@ def test_not_null_counts_nan_price(spark):
 
 
 def test_quarantine_reasons_in_order(spark):
+    # Made-up rows, each failing at a different check (upper case and a trailing
+    # space make an id unknown).
     rows = [
         (None, None, 999, None, 3),
         ("2020-01-01", None, 999, float("nan"), 3),

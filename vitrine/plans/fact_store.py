@@ -86,7 +86,8 @@ def _record_commit(spark: SparkSession, store: str, month: str) -> None:
 def replace_month(rows: DataFrame, store: str, month: str, may_be_empty: bool = True) -> None:
     """Swap ``rows`` (all of one month) into the store as that month's facts.
 
-    A month with no rows replaces the month folder with an empty one; pass
+    The month's previous facts are replaced by Spark's overwrite, whatever
+    wrote them.  A month with no rows is overwritten with an empty folder; pass
     ``may_be_empty=False`` for rows known to be non-empty to skip that check.
     """
     part = rows.where(F.col("month") == month)
