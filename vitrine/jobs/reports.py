@@ -103,3 +103,11 @@ def approx_heavy_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_forecast_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sales_forecast_by_group(accepted_articles(spark, data_dir))
+
+
+def repeat_purchase_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.repeat_purchase_rate_by_group(accepted_articles(spark, data_dir))
+
+
+def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.price_band_mix(accepted(spark, data_dir))

@@ -271,3 +271,96 @@ SELECT CAST(row_number() OVER (ORDER BY baskets DESC, article_a, article_b) AS I
        article_a, article_b, baskets
 FROM pairs ORDER BY baskets DESC, article_a, article_b LIMIT 100
 """
+
+
+# Days within which a second purchase in the same product group counts as a repeat.
+REPEAT_WINDOW_DAYS = 90
+
+
+def repeat_purchase_rate_by_group(accepted_articles: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Share of each product group's buyers who buy in the group again within ``window_days``.
+
+    A buyer repeats when a second, later purchase date in the group falls at
+    most ``window_days`` after the buyer's first date in the group.  The
+    per-(customer, group) date sets are bounded by the date span.
+    """
+    per_buyer = accepted_articles.groupBy("product_group_name", "customer_id").agg(
+        F.array_sort(F.collect_set("purchase_date")).alias("_dates")
+    )
+    gap = F.datediff(F.try_element_at("_dates", F.lit(2)), F.col("_dates")[0])
+    agg = per_buyer.groupBy("product_group_name").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(gap <= window_days).alias("repeat_buyers"),
+    )
+    return agg.select(
+        "product_group_name", "buyers", "repeat_buyers",
+        safe_divide("repeat_buyers", "buyers").alias("repeat_rate"),
+    )
+
+
+REPEAT_PURCHASE_RATE_BY_GROUP_SQL = "WITH" + ACCEPTED_ARTICLES_SQL_CTE + """,
+d AS (SELECT DISTINCT product_group_name, customer_id, purchase_date FROM accepted_articles),
+r AS (
+  SELECT product_group_name, customer_id, purchase_date,
+         row_number() OVER (PARTITION BY product_group_name, customer_id ORDER BY purchase_date) AS rn
+  FROM d
+),
+g AS (
+  SELECT f.product_group_name, f.customer_id, date_diff('day', f.purchase_date, s.purchase_date) AS gap
+  FROM r f LEFT JOIN r s
+    ON s.customer_id = f.customer_id AND s.product_group_name IS NOT DISTINCT FROM f.product_group_name AND s.rn = 2
+  WHERE f.rn = 1
+)
+SELECT product_group_name, count(*) AS buyers, count(*) FILTER (WHERE gap <= 90) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE gap <= 90) AS DOUBLE) / count(*) AS repeat_rate
+FROM g GROUP BY 1
+"""
+
+# Price bands: (label, lowest price included, highest price excluded).
+PRICE_BANDS = (("under 10", None, 10.0), ("10-25", 10.0, 25.0), ("25-50", 25.0, 50.0), ("50+", 50.0, None))
+
+
+def price_band(price: str = "price") -> Column:
+    """Label of the band a price falls in."""
+    p = F.col(price)
+    expr = None
+    for label, lo, hi in PRICE_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (p >= lo)
+        if hi is not None:
+            cond = cond & (p < hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def price_band_mix(accepted: DataFrame) -> DataFrame:
+    """Units and sales per price band, month and channel, with the band's share of the month's units."""
+    agg = accepted.groupBy("month", "sales_channel_id", price_band().alias("price_band")).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("price").alias("sales")
+    )
+    # Aggregated rows: at most bands x channels per month.
+    month_units = F.sum("units").over(Window.partitionBy("month", "sales_channel_id"))
+    return agg.select(
+        "month",
+        channel_name("sales_channel_id").alias("channel_name"),
+        "price_band",
+        "units",
+        "sales",
+        safe_divide("units", month_units).alias("unit_share"),
+    )
+
+
+PRICE_BAND_MIX_SQL = "WITH" + ACCEPTED_SQL_CTE + """,
+b AS (
+  SELECT month, sales_channel_id, price,
+         CASE WHEN price < 10 THEN 'under 10' WHEN price < 25 THEN '10-25'
+              WHEN price < 50 THEN '25-50' ELSE '50+' END AS price_band
+  FROM accepted
+),
+agg AS (SELECT month, sales_channel_id, price_band, count(*) AS units, sum(price) AS sales FROM b GROUP BY 1, 2, 3)
+SELECT month, CASE sales_channel_id WHEN 1 THEN 'Store' WHEN 2 THEN 'Online' END AS channel_name,
+       price_band, units, sales,
+       CAST(units AS DOUBLE) / sum(units) OVER (PARTITION BY month, sales_channel_id) AS unit_share
+FROM agg
+"""
