@@ -71,3 +71,18 @@ def test_sample_key_text(spark):
     assert nulls.select(purchase_sample_key(1, "article_id")).first()[0] == "1|\\N|\\N|1|\\N|\\N|\\N|1"
     draw = df.select(hash_draw(purchase_sample_key(42, "article_id"))).first()[0]
     assert draw == int(hashlib.md5(key.encode()).hexdigest()[:8], 16)
+
+
+def test_sample_key_ignores_session_time_zone(spark):
+    # Made-up row whose time falls in a daylight-saving gap in New York.
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 10, 2, 30, 0, 123456), "abc", 7, 1.5, 2, dt.datetime(2024, 3, 10, 2, 45))],
+        "t_dat timestamp_ntz, customer_id string, article_id bigint, price double, sales_channel_id tinyint, ingest_ts timestamp_ntz",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        key = df.select(purchase_sample_key(42, "article_id")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert key == "42|2024-03-10 02:30:00|abc|7|1.50|2|2024-03-10 02:45:00|7"

@@ -20,6 +20,16 @@ def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(NULL_MARK))
 
 
+def _seconds_text(c: Column) -> Column:
+    """A zone-less timestamp as 'yyyy-MM-dd HH:mm:ss', whatever the session time zone.
+
+    Casting a timestamp without time zone to text never consults the session
+    zone (formatting would, and could shift wall-clock times that fall in a
+    daylight-saving gap); fractions of a second are cut off.
+    """
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def purchase_sample_key(seed: int, occurrence: Column | str) -> Column:
     """The text k of a purchase row: seed, the six columns and the occurrence
     number joined with '|'; null or NaN values are written as \\N."""
@@ -30,12 +40,12 @@ def purchase_sample_key(seed: int, occurrence: Column | str) -> Column:
     )
     parts = [
         F.lit(str(seed)),
-        _text(F.date_format(F.col("t_dat"), "yyyy-MM-dd HH:mm:ss")),
+        _text(_seconds_text(F.col("t_dat"))),
         _text(F.col("customer_id")),
         _text(F.col("article_id").cast("string")),
         _text(price_text),
         _text(F.col("sales_channel_id").cast("string")),
-        _text(F.date_format(F.col("ingest_ts"), "yyyy-MM-dd HH:mm:ss")),
+        _text(_seconds_text(F.col("ingest_ts"))),
         occurrence.cast("string"),
     ]
     return F.concat_ws("|", *parts)

@@ -78,17 +78,21 @@ def latest_date(purchases: DataFrame) -> dt.date | None:
     return date_bounds(purchases).select("max_date").first()[0]
 
 
+def _midnight(day: dt.date):
+    """Midnight starting ``day`` as a zone-less timestamp literal (no session zone involved)."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def filter_date_range(purchases: DataFrame, start=None, end=None) -> DataFrame:
     """Rows whose calendar date of t_dat lies in [start, end]; null dates are never kept."""
     start, end = _as_date(start), _as_date(end)
     cond = F.col("t_dat").isNotNull()
     if start is not None:
         # t_dat >= midnight of start, written on the raw column so it is pushed to the scan.
-        cond &= F.col("t_dat") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+        cond &= F.col("t_dat") >= _midnight(start)
     if end is not None:
         # Any time of day on the end date is kept.
-        nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        cond &= F.col("t_dat") < F.lit(nxt).cast("timestamp_ntz")
+        cond &= F.col("t_dat") < _midnight(end + dt.timedelta(days=1))
     return purchases.where(cond)
 
 

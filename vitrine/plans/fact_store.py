@@ -56,9 +56,9 @@ def month_rows(purchases: DataFrame, articles: DataFrame, customers: DataFrame,
     """Accepted rows of one month; the date range is written on t_dat so the scan skips other months."""
     start, end = _month_bounds(month)
     ts = F.col("t_dat")
-    in_month = purchases.where(
-        (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
-    )
+    lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    in_month = purchases.where((ts >= lo) & (ts < hi))
     return store_rows(in_month, articles, customers)
 
 
