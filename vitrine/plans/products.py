@@ -218,7 +218,13 @@ PAIR_SEED_ARTICLES = 200
 
 
 def _pair_counts(items: DataFrame) -> DataFrame:
-    """Baskets per article pair (a < b) from distinct (basket, article) rows."""
+    """Baskets per article pair (a < b) from distinct (basket, article) rows.
+
+    Baskets holding a single article form no pair and are dropped first; the
+    basket-size window is partitioned like the self-join that follows.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy(*BASKET_KEY))
+    items = items.withColumn("_size", size).where(F.col("_size") > 1).drop("_size")
     a = items.select(*BASKET_KEY, F.col("article_id").alias("article_a"))
     b = items.select(*BASKET_KEY, F.col("article_id").alias("article_b"))
     pairs = a.join(b, list(BASKET_KEY), "inner").where(F.col("article_a") < F.col("article_b"))
