@@ -45,3 +45,17 @@ def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     acc_a = cleanse.accepted_with_articles(i.purchases, i.articles, i.customers)
     plan = products.top_articles_per_group(acc_a)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_month_folders_are_pruned(spark, scratch):
+    import fixture_tables as fx
+    from pyspark.sql import functions as F
+
+    from vitrine.operators import subset
+    from vitrine.plans.staging import stage_subset
+
+    staged = stage_subset(subset.subset_by_dates(*fx.inputs(spark)), f"{scratch}/staged")
+    march = staged.purchases.where(F.col("month") == "2020-03")
+    plan = _plan(march)
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and "= 2020-03)" in plan
+    assert march.count() == 3

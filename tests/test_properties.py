@@ -86,3 +86,23 @@ def test_cohort_revenue_sums_to_spend(spark, small_dir):
     acc = cleanse.accepted_purchases(i.purchases, i.articles, i.customers)
     total = customers.cohort_revenue(acc).agg(F.sum("sales")).first()[0]
     assert math.isclose(total, acc.agg(F.sum("price")).first()[0], rel_tol=1e-9)
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, small_dir):
+    from vitrine.plans import products
+
+    i = load_inputs(spark, small_dir)
+    parts = [
+        (i.purchases, i.articles, i.customers),
+        (i.purchases.repartition(13), i.articles.repartition(3), i.customers.repartition(5)),
+    ]
+    results = []
+    for p, a, c in parts:
+        acc = cleanse.accepted_purchases(p, a, c)
+        acc_a = cleanse.accepted_with_articles(p, a, c)
+        results.append([
+            sorted(sales.monthly_sales_by_channel(acc).select("month", "channel_name", "units", "buyers").collect()),
+            sorted(customers.cohort_matrix(acc).collect()),
+            sorted(products.top_articles_per_group(acc_a).select("product_group_name", "rank", "article_id").collect()),
+        ])
+    assert results[0] == results[1]
