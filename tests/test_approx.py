@@ -62,3 +62,26 @@ def test_forecast_shape(spark, small_dir):
         assert r.forecast >= 0 and r.trend_forecast >= 0
         assert r.forecast_month > last
         assert 1 <= r.history_months <= approx.TREND_MONTHS
+
+
+def test_forecast_held_out_accuracy(spark):
+    import os
+
+    from conftest import DATA_ROOT
+
+    i = load_inputs(spark, os.path.join(DATA_ROOT, "sf0.01"))
+    acc_a = cleanse.accepted_with_articles(i.purchases, i.articles, i.customers)
+    actual_by_month = {}
+    for r in acc_a.groupBy("month", "product_group_name").agg(F.sum("price").alias("s")).collect():
+        actual_by_month.setdefault(r.month, {})[r.product_group_name] = r.s
+    months = sorted(actual_by_month)
+    forecast_err, naive_err = [], []
+    for held in months[-6:-1]:
+        rows = {r.product_group_name: r for r in approx.sales_forecast_by_group(acc_a.where(F.col("month") < held)).collect()}
+        actual = actual_by_month[held]
+        assert all(r.forecast_month == held for r in rows.values())
+        forecast_err.append(sum(abs(rows[g].forecast - a) / a for g, a in actual.items()) / len(actual))
+        naive_err.append(sum(abs(rows[g].last_month_sales - a) / a for g, a in actual.items()) / len(actual))
+    mean_forecast = sum(forecast_err) / len(forecast_err)
+    assert mean_forecast <= sum(naive_err) / len(naive_err)
+    assert mean_forecast < 0.3

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import month_key, month_start, shift_months
+from vitrine.functions.numeric import safe_divide
 from vitrine.operators.cleanse import ACCEPTED_SQL_CTE
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps every
@@ -59,21 +60,29 @@ FROM u WHERE approx_units >= 0.01 * (SELECT count(*) FROM accepted)
 
 # Months of history the trend is fitted on.
 TREND_MONTHS = 12
+# Months compared with the same months a year earlier to measure growth.
+GROWTH_MONTHS = 6
 
 
-def sales_forecast_by_group(accepted_articles: DataFrame, trend_months: int = TREND_MONTHS) -> DataFrame:
+def sales_forecast_by_group(
+    accepted_articles: DataFrame, trend_months: int = TREND_MONTHS, growth_months: int = GROWTH_MONTHS
+) -> DataFrame:
     """Next month's sales per product group from its monthly history.
 
-    Months without sales count as 0 from the group's first month on.  Two
-    simple forecasts are combined: a least-squares trend over the last
-    ``trend_months`` months and the seasonal naive value (the same month a
-    year earlier); the forecast is their mean, or the trend alone when the
-    group has no sales history a year back.  Forecasts are never negative.
+    The forecast is the group's sales in the same month a year earlier,
+    scaled by its year-over-year growth over the last ``growth_months``
+    complete months (a month is complete when the data reaches its last
+    day).  Without sales a year back it falls back to a least-squares trend
+    over the last ``trend_months`` months.  Months without sales count as 0
+    from the group's first month on; forecasts are never negative.
     """
     monthly = accepted_articles.groupBy(
         "product_group_name", month_start("purchase_date").alias("m")
     ).agg(F.sum("price").alias("sales"))
-    last_m = monthly.agg(F.max("m")).scalar()
+    bounds = accepted_articles.agg(F.max("purchase_date").alias("d"))
+    last_day_seen = bounds.select("d").scalar()
+    last_m = F.trunc(last_day_seen, "month")
+    complete_end = F.when(last_day_seen == F.last_day(last_day_seen), last_m).otherwise(shift_months(last_m, -1))
     firsts = monthly.groupBy("product_group_name").agg(F.min("m").alias("first_m"))
     # Dense monthly series per group, from its first month to the last month
     # of the data: bounded by the date span.
@@ -81,28 +90,39 @@ def sales_forecast_by_group(accepted_articles: DataFrame, trend_months: int = TR
         "product_group_name",
         F.explode(F.sequence("first_m", last_m, F.expr("INTERVAL 1 MONTH"))).alias("m"),
     )
-    series = grid.join(monthly, ["product_group_name", "m"], "left").fillna(0.0, ["sales"])
-    series = series.withColumn("last_m", last_m)
+    # The null group is a group of its own, so its key is matched null-safely.
+    g, mo = grid.alias("g"), monthly.alias("mo")
+    on = F.col("g.product_group_name").eqNullSafe(F.col("mo.product_group_name")) & (F.col("g.m") == F.col("mo.m"))
+    series = g.join(mo, on, "left").select(
+        F.col("g.product_group_name").alias("product_group_name"),
+        F.col("g.m").alias("m"),
+        F.coalesce(F.col("mo.sales"), F.lit(0.0)).alias("sales"),
+    )
+    series = series.withColumn("last_m", last_m).withColumn("complete_end", complete_end)
     x = F.months_between("m", "last_m").cast("double")
-    recent = series.where(x > -trend_months)
-    fit = recent.groupBy("product_group_name").agg(
-        F.regr_slope("sales", x).alias("_slope"),
-        F.regr_intercept("sales", x).alias("_intercept"),
-        F.count(F.lit(1)).alias("history_months"),
+    back = F.months_between("complete_end", "m").cast("int")
+    target = shift_months("last_m", 1)
+    fit = series.groupBy("product_group_name").agg(
+        F.regr_slope(F.when(x > -trend_months, F.col("sales")), x).alias("_slope"),
+        F.regr_intercept(F.when(x > -trend_months, F.col("sales")), x).alias("_intercept"),
+        F.count_if(x > -trend_months).alias("history_months"),
         F.max(F.when(x == 0, F.col("sales"))).alias("last_month_sales"),
-        F.first("last_m").alias("last_m"),
+        F.max(F.when(F.col("m") == shift_months(target, -12), F.col("sales"))).alias("seasonal_naive"),
+        F.sum(F.when(back.between(0, growth_months - 1), F.col("sales"))).alias("_recent"),
+        F.sum(F.when(back.between(12, 12 + growth_months - 1), F.col("sales"))).alias("_year_before"),
+        F.first(target).alias("_target"),
     )
-    season = series.where(x == -11).select("product_group_name", F.col("sales").alias("seasonal_naive"))
-    out = fit.join(season, "product_group_name", "left")
     trend = F.greatest(F.lit(0.0), F.coalesce(F.col("_intercept") + F.col("_slope"), F.col("last_month_sales")))
-    forecast = F.when(F.col("seasonal_naive").isNull(), trend).otherwise((trend + F.col("seasonal_naive")) / 2)
-    return out.select(
+    growth = safe_divide("_recent", "_year_before")
+    seasonal = F.col("seasonal_naive") * F.coalesce(growth, F.lit(1.0))
+    forecast = F.greatest(F.lit(0.0), F.coalesce(seasonal, trend))
+    return fit.select(
         "product_group_name",
-        month_key(shift_months("last_m", 1)).alias("forecast_month"),
+        month_key("_target").alias("forecast_month"),
         F.col("history_months").cast("long").alias("history_months"),
         "last_month_sales",
         trend.alias("trend_forecast"),
         "seasonal_naive",
+        growth.alias("yoy_growth"),
         forecast.alias("forecast"),
     )
-
