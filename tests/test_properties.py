@@ -106,3 +106,19 @@ def test_results_do_not_depend_on_input_partitioning(spark, small_dir):
             sorted(products.top_articles_per_group(acc_a).select("product_group_name", "rank", "article_id").collect()),
         ])
     assert results[0] == results[1]
+
+
+def test_portable_sample_chunks_copies(spark, scratch, monkeypatch):
+    import fixture_tables as fx
+    from compare import assert_same_rows, duckdb_result
+
+    # Made-up repeat purchases: nine and five identical rows besides the fixture.
+    rows = fx.PURCHASE_ROWS + [("2020-05-05", "c1", 101, 3.0, 1)] * 9 + [("2020-05-06", "c2", 102, 4.0, 2)] * 5
+    p = fx.purchases(spark, rows)
+    whole = subset.portable_sample(p, 0.5, seed=3)
+    monkeypatch.setattr(subset, "OCCURRENCE_CHUNK", 2)
+    chunked = subset.portable_sample(p, 0.5, seed=3)
+    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+    for name, df in (("purchases", p), ("articles", fx.articles(spark)), ("customers", fx.customers(spark))):
+        df.toPandas().to_parquet(f"{scratch}/{name}.parquet", index=False)
+    assert_same_rows(chunked, duckdb_result(scratch, subset.portable_sample_sql(0.5, 3)))
