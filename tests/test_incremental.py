@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 import fixture_tables as fx
 from vitrine.operators import cleanse

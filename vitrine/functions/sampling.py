@@ -57,4 +57,5 @@ def hash_draw(key: Column) -> Column:
 
 
 def keep_below(key: Column, frac: float) -> Column:
+    """True when the key's draw falls below ``frac`` of the 32-bit range."""
     return hash_draw(key) < F.lit(frac * TWO_POW_32)

@@ -9,14 +9,17 @@ from vitrine.sources.tables import Inputs, load_inputs
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The raw tables of a data folder."""
     return load_inputs(spark, data_dir)
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted purchases of a data folder."""
     i = load_inputs(spark, data_dir)
     return accepted_purchases(i.purchases, i.articles, i.customers)
 
 
 def accepted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted purchases of a data folder with article attributes."""
     i = load_inputs(spark, data_dir)
     return accepted_with_articles(i.purchases, i.articles, i.customers)

@@ -10,104 +10,129 @@ from vitrine.plans import approx, customers, products
 
 
 def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's first purchase date and month over the whole history."""
     return customers.first_purchase(accepted(spark, data_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: buyers, new buyers, returning buyers and the returning share."""
     return customers.new_vs_returning_monthly(accepted(spark, data_dir))
 
 
 def new_vs_returning_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar year: buyers, new buyers, returning buyers and the returning share."""
     return customers.new_vs_returning_yearly(accepted(spark, data_dir))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers of each first-purchase month active in each later month, and their share of the cohort."""
     return customers.cohort_matrix(accepted(spark, data_dir))
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each first-purchase cohort in each later month, total and per cohort member."""
     return customers.cohort_revenue(accepted(spark, data_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per buyer: first and last date, visits, units, spend, active months, online share."""
     return customers.customer_lifetime_summary(accepted(spark, data_dir))
 
 
 def days_to_second_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers by days from first to second purchase date, in five fixed buckets."""
     return customers.days_to_second_purchase(accepted(spark, data_dir))
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer base per ten-year age band, unknown ages as their own band."""
     return customers.age_distribution(inputs(spark, data_dir).customers)
 
 
 def sales_by_age_band_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, units and buyers per buyer age band and channel."""
     i = inputs(spark, data_dir)
     rows = accepted_purchases(i.purchases, i.articles, i.customers)
     return customers.sales_by_age_band_channel(rows, i.customers)
 
 
 def top_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 postal areas with the most buyers, with their sales."""
     i = inputs(spark, data_dir)
     rows = accepted_purchases(i.purchases, i.articles, i.customers)
     return customers.top_postal_codes(rows, i.customers)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten product groups, colours and garment groups with the highest sales."""
     return products.top_categories(accepted_articles(spark, data_dir))
 
 
 def top_articles_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-selling articles by units within each product group."""
     return products.top_articles_per_group(accepted_articles(spark, data_dir))
 
 
 def season_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each product group in winter, spring, summer and autumn."""
     return products.season_matrix(accepted_articles(spark, data_dir))
 
 
 def price_trend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales, units and average price per product group."""
     return products.price_trend_by_group(accepted_articles(spark, data_dir))
 
 
 def online_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and online sales per product group and the online share."""
     return products.online_share_by_group(accepted_articles(spark, data_dir))
 
 
 def buyers_by_product_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyers and units per product group and month."""
     return products.buyers_by_product_group(accepted_articles(spark, data_dir))
 
 
 def sales_cube_group_channel_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, units and buyers by year, channel and product group."""
     return products.sales_cube_group_channel_year(accepted_articles(spark, data_dir))
 
 
 def basket_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: baskets, items and value per basket, and the largest basket."""
     return products.basket_summary_monthly(accepted(spark, data_dir))
 
 
 def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 article pairs bought together in the most baskets."""
     return products.co_purchase_pairs(accepted(spark, data_dir))
 
 
 def approx_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month from a mergeable sketch."""
     return approx.approx_buyers_by_month(accepted(spark, data_dir))
 
 
 def approx_price_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price quartiles and 95th percentile per product group."""
     return approx.approx_price_quantiles_by_group(accepted_articles(spark, data_dir))
 
 
 def approx_heavy_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that each take at least one percent of all units sold."""
     return approx.approx_heavy_articles(accepted(spark, data_dir))
 
 
 def sales_forecast_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's sales per product group from its monthly history."""
     return approx.sales_forecast_by_group(accepted_articles(spark, data_dir))
 
 
 def repeat_purchase_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product group's buyers who buy in the group again within 90 days."""
     return products.repeat_purchase_rate_by_group(accepted_articles(spark, data_dir))
 
 
 def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, sales and unit share per price band, month and channel."""
     return products.price_band_mix(accepted(spark, data_dir))

@@ -28,10 +28,12 @@ def date_dimension(spark: SparkSession, data_dir: str, start=None, end=None) ->
 
 
 def article_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated articles with surrogate keys 1..N by article id."""
     return dimensions.article_dimension(inputs(spark, data_dir).articles)
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated customers with whole-number age and surrogate keys 1..N by id."""
     return dimensions.customer_dimension(inputs(spark, data_dir).customers)
 
 

@@ -15,18 +15,22 @@ from vitrine.workspace import run_dir
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest purchase dates of the log."""
     return ops.date_bounds(inputs(spark, data_dir).purchases)
 
 
 def filter_date_range(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Purchase rows dated within [start, end]; no bounds keeps every dated row."""
     return ops.filter_date_range(inputs(spark, data_dir).purchases, start, end)
 
 
 def filter_trailing_months(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """Purchase rows of the last ``months`` calendar months of the log."""
     return ops.filter_trailing_months(inputs(spark, data_dir).purchases, months)
 
 
 def sample_by_month(spark: SparkSession, data_dir: str, frac: float = 0.1, seed: int = 42) -> DataFrame:
+    """An independent seeded Bernoulli sample of purchase rows (10% by default)."""
     return ops.sample_by_month(inputs(spark, data_dir).purchases, frac, seed)
 
 
@@ -36,18 +40,22 @@ def _trailing(spark: SparkSession, data_dir: str) -> ops.Subset:
 
 
 def retained_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct article and customer ids referenced by the default trailing subset."""
     return ops.retained_keys(_trailing(spark, data_dir).purchases)
 
 
 def semi_join_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows referenced by the default trailing subset."""
     return _trailing(spark, data_dir).articles
 
 
 def semi_join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows referenced by the default trailing subset."""
     return _trailing(spark, data_dir).customers
 
 
 def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read and kept, articles and customers kept by the default trailing subset."""
     i = inputs(spark, data_dir)
     return ops.sample_summary(i.purchases, ops.subset_dataset(i.purchases, i.articles, i.customers))
 

@@ -75,6 +75,7 @@ FROM purchases WHERE t_dat IS NOT NULL
 
 
 def latest_date(purchases: DataFrame) -> dt.date | None:
+    """The latest purchase date of the log (one small aggregate)."""
     return date_bounds(purchases).select("max_date").first()[0]
 
 
@@ -122,6 +123,7 @@ def _check_fraction(frac: float) -> None:
 
 
 def with_month(purchases: DataFrame) -> DataFrame:
+    """Add ``month``, the 'yyyy-MM' of the purchase date (null without a date)."""
     return purchases.withColumn("month", month_key(F.to_date("t_dat")))
 
 

@@ -63,11 +63,13 @@ def month_rows(purchases: DataFrame, articles: DataFrame, customers: DataFrame,
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The fact store with its month read from the folder names."""
     full = T.StructType(list(FACT_STORE_SCHEMA.fields) + [T.StructField("month", T.StringType())])
     return spark.read.schema(full).option("basePath", store).parquet(store)
 
 
 def committed_months(spark: SparkSession, store: str) -> set[str]:
+    """Months recorded as committed in the store's commit log."""
     path = f"{store.rstrip('/')}/_commits"
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).parquet(path).select("month").distinct().collect()

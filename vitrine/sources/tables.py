@@ -71,6 +71,7 @@ def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """Purchases, articles and customers of ``data_dir``, typed by name."""
     return Inputs(
         read_purchases(spark, data_dir),
         read_articles(spark, data_dir),

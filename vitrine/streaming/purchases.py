@@ -85,6 +85,7 @@ class FactAppender:
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the micro-batches wrote under ``root``, as one table."""
     return spark.read.parquet(root).drop("batch_id")
 
 
@@ -147,6 +148,7 @@ class DailyLateCutoff:
 
 
 def daily_late_cutoff(partials: DataFrame) -> DataFrame:
+    """Combine partials: on-time sales and units and late rows per purchase date."""
     return partials.groupBy("purchase_date").agg(
         F.sum("sales").alias("sales"),
         F.sum("units").cast("long").alias("units"),
@@ -186,6 +188,7 @@ class FirstPurchases:
 
 
 def first_purchases(partials: DataFrame) -> DataFrame:
+    """Combine partials: first landing time and earliest purchase date per customer."""
     return partials.groupBy("customer_id").agg(
         F.min("first_seen").alias("first_seen"), F.min("first_date").alias("first_date")
     )

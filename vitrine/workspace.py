@@ -42,4 +42,5 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure the SparkContext has a checkpoint folder (see ``shared_dir``)."""
     shared_dir(spark)
