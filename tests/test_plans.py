@@ -59,3 +59,37 @@ def test_month_folders_are_pruned(spark, scratch):
     plan = _plan(march)
     assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and "= 2020-03)" in plan
     assert march.count() == 3
+
+
+def _unpartitioned_windows(plan: str) -> int:
+    """Window operators whose specification has no partition expression."""
+    count = 0
+    for spec in plan.split("windowspecdefinition(")[1:]:
+        head = spec.split("specifiedwindowframe")[0]
+        items = [x.strip() for x in head.split(",") if x.strip()]
+        if not any(" ASC" not in x and " DESC" not in x for x in items):
+            count += 1
+    return count
+
+
+# Unpartitioned windows are allowed only over inputs bounded by construction:
+# calendar series (months of the year, ISO weeks, days of the span) or k ranked rows.
+BOUNDED_WINDOW_JOBS = {"seasonality_by_month", "seasonality_by_week", "rolling_28_day_sales", "top_postal_codes"}
+
+
+def test_unpartitioned_windows_only_over_bounded_series(spark, small_dir):
+    from test_reference_sql import CASES
+
+    from vitrine.jobs import quality as QJ
+    from vitrine.jobs import reports as RJ
+    from vitrine.jobs import sales as SJ
+
+    light = {n for n, (job, _) in CASES.items() if job.__module__ in (SJ.__name__, RJ.__name__, QJ.__name__)}
+    assert "monthly_sales_by_channel" in light and "cohort_matrix" in light
+    for name in sorted(light - {"co_purchase_pairs"}):
+        job, _ = CASES[name]
+        n = _unpartitioned_windows(_plan(job(spark, small_dir)))
+        if name in BOUNDED_WINDOW_JOBS:
+            assert n >= 1, name
+        else:
+            assert n == 0, name
