@@ -86,3 +86,29 @@ def test_sample_key_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert key == "42|2024-03-10 02:30:00|abc|7|1.50|2|2024-03-10 02:45:00|7"
+
+
+def test_rounding_half_away_from_zero(spark):
+    from decimal import Decimal
+
+    from vitrine.functions.numeric import to_cents, whole_number
+
+    df = spark.createDataFrame([(0.125, 25.5), (0.004, -2.5), (19.995, 24.4), (None, None)], "p double, age double")
+    rows = df.select(to_cents("p").alias("c"), whole_number("age").alias("a")).collect()
+    assert [r.c for r in rows] == [Decimal("0.13"), Decimal("0.00"), Decimal("20.00"), None]
+    assert [r.a for r in rows] == [26, -3, 24, None]
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.text(alphabet="abcXYZ019 ", min_size=0, max_size=6), max_size=40, unique=True),
+    st.integers(min_value=1, max_value=12),
+)
+def test_surrogate_keys_number_ids_in_binary_order(spark, ids, partitions):
+    from vitrine.operators.dimensions import number_rows
+
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    rows = number_rows(df, "id", "key", partitions=partitions).collect()
+    expected = sorted(ids, key=lambda s: s.encode("utf-8"))
+    assert [r.id for r in sorted(rows, key=lambda r: r.key)] == expected
+    assert sorted(r.key for r in rows) == list(range(1, len(ids) + 1))
