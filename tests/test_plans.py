@@ -43,8 +43,11 @@ def test_no_python_in_report_plans(spark, small_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     i = load_inputs(spark, small_dir)
     acc_a = cleanse.accepted_with_articles(i.purchases, i.articles, i.customers)
-    plan = products.top_articles_per_group(acc_a)._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in plan
+    plan = _plan(products.top_articles_per_group(acc_a))
+    # A partial limit before the exchange and a final one after it.
+    assert plan.count("WindowGroupLimit") >= 2
+    head = plan.split("\n\n")[0]
+    assert head.index("WindowGroupLimit") < head.index("Exchange") < head.rindex("WindowGroupLimit")
 
 
 def test_month_folders_are_pruned(spark, scratch):
