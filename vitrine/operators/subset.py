@@ -14,9 +14,10 @@ skipped by the scan.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import month_key
@@ -40,6 +41,9 @@ class Subset:
     purchases: DataFrame
     all_articles: DataFrame
     all_customers: DataFrame
+    # Counts the input rows while the kept rows are computed (no extra pass).
+    rows_read: Observation | None = None
+    source: DataFrame | None = None
 
     @property
     def articles(self) -> DataFrame:
@@ -50,7 +54,8 @@ class Subset:
         return semi_join_customers(self.all_customers, self.purchases)
 
     def with_purchases(self, kept: DataFrame) -> "Subset":
-        return Subset(kept, self.all_articles, self.all_customers)
+        """The same cut with its purchases replaced (for example by the rows already written)."""
+        return Subset(kept, self.all_articles, self.all_customers, self.rows_read, self.source)
 
 
 def _as_date(value) -> dt.date | None:
@@ -202,25 +207,31 @@ def retained_keys(kept: DataFrame) -> DataFrame:
     return a.unionByName(c).where(F.col("key_value").isNotNull()).distinct()
 
 
-def _cut(purchases: DataFrame, articles: DataFrame, customers: DataFrame, kept: DataFrame) -> Subset:
-    return Subset(kept, articles, customers)
+def _observed(purchases: DataFrame) -> tuple[DataFrame, Observation]:
+    obs = Observation(f"rows_read_{uuid.uuid4().hex[:8]}")
+    return purchases.observe(obs, F.count(F.lit(1)).alias("rows_read")), obs
 
 
 def subset_by_dates(purchases: DataFrame, articles: DataFrame, customers: DataFrame, start=None, end=None) -> Subset:
     """Rows of [start, end] (each bound optional) with the articles and customers they reference."""
-    return _cut(purchases, articles, customers, with_month(filter_date_range(purchases, start, end)))
+    source, obs = _observed(purchases)
+    return Subset(with_month(filter_date_range(source, start, end)), articles, customers, obs, purchases)
 
 
 def subset_trailing(purchases: DataFrame, articles: DataFrame, customers: DataFrame, months: int = 6) -> Subset:
     """Rows of the last ``months`` calendar months with the articles and customers they reference."""
-    return _cut(purchases, articles, customers, with_month(filter_trailing_months(purchases, months)))
+    start, end = trailing_window(latest_date(purchases), months)
+    source, obs = _observed(purchases)
+    kept = filter_date_range(source, start, end) if end is not None else source.where(F.lit(False))
+    return Subset(with_month(kept), articles, customers, obs, purchases)
 
 
 def subset_by_fraction(
     purchases: DataFrame, articles: DataFrame, customers: DataFrame, frac: float, seed: int = 42
 ) -> Subset:
     """A portable seeded sample with the articles and customers it references."""
-    return _cut(purchases, articles, customers, portable_sample(purchases, frac, seed))
+    source, obs = _observed(purchases)
+    return Subset(portable_sample(source, frac, seed), articles, customers, obs, purchases)
 
 
 def subset_dataset(
