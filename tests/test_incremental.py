@@ -100,3 +100,6 @@ def test_database_export_round_trip(spark, scratch):
     assert set(facts.columns) == {"datekey", "articlekey", "customerkey", "channelkey", "price", "quantity"}
     assert dict(exports.database_counts(spark, url).collect())["d_date"] == 551
     assert str(facts.schema["price"].dataType) == "DecimalType(10,2)"
+    # Appending into the existing tables adds a second copy of every row.
+    exports.export_star(staged, url, mode="append")
+    assert dict(exports.database_counts(spark, url).collect())["f_transactions"] == 18
