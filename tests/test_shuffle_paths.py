@@ -67,3 +67,23 @@ def test_no_broadcast_in_forced_plan(shuffled, small_dir):
         SJ.monthly_sales_by_channel(shuffled, small_dir).explain("formatted")
     plan = out.getvalue()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+@pytest.fixture()
+def lenient(spark):
+    keys = {"spark.sql.ansi.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["monthly_sales_by_channel", "cohort_revenue", "build_star", "load_audit"])
+def test_without_ansi_mode(lenient, small_dir, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(lenient, small_dir), duckdb_result(small_dir, sql))
