@@ -87,7 +87,7 @@ RULES: dict[str, Callable[[Words], bool]] = {
 def rule_order(docs: DataFrame, text_col: str = "text", rules: dict | None = None, sample: int = SAMPLE_DOCS) -> list[str]:
     """Names of the rules, those that reject most documents per second first.
 
-    Only the order depends on the sample of ``sample`` rows; ties and an empty
+    Only the order depends on the sample of about ``sample`` rows; ties and an empty
     table leave the rules in the order given.
     """
     rules = RULES if rules is None else rules
@@ -102,7 +102,8 @@ def rule_order(docs: DataFrame, text_col: str = "text", rules: dict | None = Non
                 out.append((name, time.perf_counter() - began, found))
             yield pd.DataFrame(out, columns=["rule", "seconds", "rejected"])
 
-    taken = docs.select(column(docs, text_col).alias("text")).limit(sample)
+    share = min(1.0, sample / max(1, docs.count()))
+    taken = docs.select(column(docs, text_col).alias("text")).sample(share, 7)
     seen = taken.mapInPandas(measure, "rule string, seconds double, rejected long").groupBy("rule")
     worth = {r[0]: r[2] / max(r[1], 1e-9) for r in seen.agg(F.sum("seconds"), F.sum("rejected")).collect()}
     return sorted(rules, key=lambda name: -worth.get(name, 0))
@@ -119,13 +120,17 @@ def broken_rule(order: list[str], rules: dict | None = None):
     return first_broken
 
 
-@F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
-def text_statistics(texts: pd.Series) -> pd.DataFrame:
+def text_statistics():
     """Column function: what the rules measure, for each text; zeros for a null one."""
-    return pd.DataFrame(
-        [(len(t.words), t.word_chars, t.symbols, t.repeated_lines, t.repeated_words) for t in map(Words, texts)],
-        columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
-    )
+
+    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    def measured(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(
+            [(len(t.words), t.word_chars, t.symbols, t.repeated_lines, t.repeated_words) for t in map(Words, texts)],
+            columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+        )
+
+    return measured
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,7 +139,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     Null and empty texts break ``few_words``; repeated rows are judged one by one.
     """
     text = column(docs, text_col)
-    stats, broken = text_statistics(text), broken_rule(rule_order(docs, text_col))(text)
+    stats, broken = text_statistics()(text), broken_rule(rule_order(docs, text_col))(text)
     return docs.select(column(docs, id_col), stats.alias("s"), broken.alias("broken_rule")).select(
         column(docs, id_col), "s.*", "broken_rule"
     )

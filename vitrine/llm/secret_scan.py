@@ -121,7 +121,8 @@ def scan_history(
     """
     found = scan_new_blobs(versions, ledger_dir, text_col, rules)
     others = [column(versions, c) for c in versions.columns if c.lower() not in (text_col.lower(), "blob", "spans")]
-    return versions.select(*others, _blob(versions, text_col).alias("blob")).join(found, "blob")
+    rows = versions.select(*others, _blob(versions, text_col).alias("blob"))
+    return rows.join(found, "blob").select(*(column(rows, c) for c in rows.columns), "spans")
 
 
 def redact(docs: DataFrame, ledger_dir: str, text_col: str = "text", length_col: str | None = None) -> DataFrame:

@@ -61,6 +61,8 @@ class _Page:
             name = f' {rng.choice(("class", "class", "id"))}="{rng.choice(_PARTS[kind])}"'
         linked = {"menu": 0.95, "share": 0.8, "sidebar": 0.6, "footer": 0.4, "header": 0.4}.get(kind, 0.1)
         most = {"menu": 3, "share": 2, "header": 6, "form": 8}.get(kind, 40)
+        if rng.random() < 0.25:
+            return f"<{tag}{name}>{self.text(most, False)}</{tag}>"
         inner = "li" if tag == "ul" else rng.choice(("p", "div", "li", "span", "h3"))
         body = ""
         for _ in range(rng.randint(1, 6)):
@@ -79,7 +81,7 @@ class _Page:
             if tag == "p" and rng.random() < 0.2:
                 text = f'<a href="/y">{text}</a>' if rng.random() < 0.3 else f"<b>{text}</b>"
             body += f"<{tag}>{text}" + ("" if tag == "p" and rng.random() < 0.2 else f"</{tag}>")
-            if rng.random() < 0.08:
+            if rng.random() < 0.15:
                 body += self.part(rng.choice(("advert", "sidebar", "share", "form", "notice")))
         if rng.random() < 0.3:
             body += self.part("comments")
