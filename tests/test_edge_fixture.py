@@ -68,7 +68,7 @@ def test_kpis(tables, accepted):
 
 
 def test_top_product_groups(tables):
-    rows = products.top_categories(cleanse.accepted_with_articles(*tables))
+    rows = products.top_categories(cleanse.article_sales(*tables))
     groups = [(r.label, r.sales) for r in rows.where("attribute = 'product_group_name'").orderBy("rank").collect()]
     assert groups == [("Bottoms", 90.0), ("Tops", 62.0), ("Accessories", 5.0)]
 

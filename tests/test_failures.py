@@ -22,7 +22,7 @@ def test_conflicting_article_fails_star_build(spark):
 
 
 def test_conflicting_article_fails_reports_lazily(spark):
-    acc = cleanse.accepted_with_articles(fx.purchases(spark), _conflicting_articles(spark), fx.customers(spark))
+    acc = cleanse.article_sales(fx.purchases(spark), _conflicting_articles(spark), fx.customers(spark))
     with pytest.raises(PySparkException, match="conflicting rows for article_id 101"):
         products.top_categories(acc).collect()
 

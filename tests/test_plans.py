@@ -29,12 +29,13 @@ def test_no_python_in_report_plans(spark, small_dir):
     i = load_inputs(spark, small_dir)
     acc = cleanse.accepted_purchases(i.purchases, i.articles, i.customers)
     acc_a = cleanse.accepted_with_articles(i.purchases, i.articles, i.customers)
+    by_article = cleanse.article_sales(i.purchases, i.articles, i.customers, "month")
     for df in (
         sales.monthly_trend(acc),
         customers.cohort_matrix(acc),
         customers.customer_lifetime_summary(acc),
-        products.top_categories(acc_a),
-        products.season_matrix(acc_a),
+        products.top_categories(by_article),
+        products.season_matrix(by_article),
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
@@ -42,8 +43,8 @@ def test_no_python_in_report_plans(spark, small_dir):
 
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     i = load_inputs(spark, small_dir)
-    acc_a = cleanse.accepted_with_articles(i.purchases, i.articles, i.customers)
-    plan = _plan(products.top_articles_per_group(acc_a))
+    by_article = cleanse.article_sales(i.purchases, i.articles, i.customers)
+    plan = _plan(products.top_articles_per_group(by_article))
     # A partial limit before the exchange and a final one after it.
     assert plan.count("WindowGroupLimit") >= 2
     head = plan.split("\n\n")[0]

@@ -99,11 +99,11 @@ def test_results_do_not_depend_on_input_partitioning(spark, small_dir):
     results = []
     for p, a, c in parts:
         acc = cleanse.accepted_purchases(p, a, c)
-        acc_a = cleanse.accepted_with_articles(p, a, c)
+        by_article = cleanse.article_sales(p, a, c)
         results.append([
             sorted(sales.monthly_sales_by_channel(acc).select("month", "channel_name", "units", "buyers").collect()),
             sorted(customers.cohort_matrix(acc).collect()),
-            sorted(products.top_articles_per_group(acc_a).select("product_group_name", "rank", "article_id").collect()),
+            sorted(products.top_articles_per_group(by_article).select("product_group_name", "rank", "article_id").collect()),
         ])
     assert results[0] == results[1]
 

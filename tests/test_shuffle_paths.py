@@ -87,37 +87,3 @@ def lenient(spark):
 def test_without_ansi_mode(lenient, small_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(lenient, small_dir), duckdb_result(small_dir, sql))
-
-
-def _accepted_rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_unknown_ids_membership_gives_the_same_rows(spark, odd_dir, limit, monkeypatch):
-    from vitrine.operators import cleanse
-    from vitrine.sources.tables import load_inputs
-
-    monkeypatch.setattr(cleanse, "UNKNOWN_IDS_BROADCAST_LIMIT", limit)
-    i = load_inputs(spark, odd_dir)
-    joined = cleanse.accepted_purchases(i.purchases, i.articles, i.customers)
-    unknown = cleanse.accepted_purchases(i.purchases, i.articles, i.customers, membership="unknown_ids")
-    assert _accepted_rows(joined) == _accepted_rows(unknown)
-
-
-def test_unknown_ids_membership_keeps_rows_in_place(shuffled, small_dir):
-    import contextlib
-    import io
-
-    from vitrine.operators import cleanse
-    from vitrine.sources.tables import load_inputs
-
-    i = load_inputs(shuffled, small_dir)
-    df = cleanse.accepted_purchases(i.purchases, i.articles, i.customers, membership="unknown_ids")
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    plan = out.getvalue()
-    # The purchase rows meet the unknown ids through broadcast anti-joins only.
-    assert plan.count("BroadcastHashJoin LeftAnti") == 2
-    assert "LeftSemi" not in plan

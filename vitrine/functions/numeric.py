@@ -27,21 +27,11 @@ def safe_divide(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))
 
 
-def round_half_away(c: Column | str, scale: int = 0) -> Column:
-    """Round half away from zero (0.125 -> 0.13 at scale 2, 2.5 -> 3)."""
-    return F.round(_col(c), scale)
-
-
 def whole_number(c: Column | str) -> Column:
-    """A float such as 25.0 as an int, rounded half away from zero; null stays null."""
-    return F.round(_col(c)).cast("int")
+    """A float such as 25.0 as an int, rounded half away from zero; null and NaN give null."""
+    return F.round(nan_to_null(_col(c).cast("double"))).cast("int")
 
 
 def to_cents(c: Column | str) -> Column:
     """Price as decimal(10,2), rounded half away from zero."""
     return _col(c).cast("decimal(10,2)")
-
-
-def money_sum(c: Column | str) -> Column:
-    """Sum of prices; null over no rows."""
-    return F.sum(_col(c))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs.common import inputs
 from vitrine.operators import cleanse, quality
+from vitrine.sources import files
+from vitrine.workspace import run_dir
 
 
 def read_purchase_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,10 +15,12 @@ def read_purchase_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.purchase_log(inputs(spark, data_dir).purchases)
 
 
-def quarantine_bad_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase rows that cannot become facts, unchanged, with the first reason they fail."""
-    i = inputs(spark, data_dir)
-    return cleanse.quarantine(i.purchases, i.articles, i.customers)
+def quarantine_bad_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write purchase rows that cannot become facts, unchanged, with the first reason they fail; returns them."""
+    i, path = inputs(spark, data_dir), out_dir or run_dir(spark, "quarantine")
+    rejected = cleanse.quarantine(i.purchases, i.articles, i.customers)
+    files.write_parquet(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.jobs.common import accepted, accepted_articles, inputs
+from vitrine.jobs.common import accepted, accepted_articles, article_sales, inputs
 from vitrine.operators.cleanse import accepted_purchases
 from vitrine.plans import approx, customers, products
 
@@ -65,27 +65,32 @@ def top_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product groups, colours and garment groups with the highest sales."""
-    return products.top_categories(accepted_articles(spark, data_dir))
+    return products.top_categories(article_sales(spark, data_dir))
 
 
 def top_articles_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling articles by units within each product group."""
-    return products.top_articles_per_group(accepted_articles(spark, data_dir))
+    return products.top_articles_per_group(article_sales(spark, data_dir))
 
 
 def season_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of each product group in winter, spring, summer and autumn."""
-    return products.season_matrix(accepted_articles(spark, data_dir))
+    return products.season_matrix(article_sales(spark, data_dir, "month"))
+
+
+def season_matrix_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each colour and garment group in winter, spring, summer and autumn."""
+    return products.season_matrix_by_attribute(article_sales(spark, data_dir, "month"))
 
 
 def price_trend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales, units and average price per product group."""
-    return products.price_trend_by_group(accepted_articles(spark, data_dir))
+    return products.price_trend_by_group(article_sales(spark, data_dir, "month"))
 
 
 def online_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and online sales per product group and the online share."""
-    return products.online_share_by_group(accepted_articles(spark, data_dir))
+    return products.online_share_by_group(article_sales(spark, data_dir, "sales_channel_id"))
 
 
 def buyers_by_product_group(spark: SparkSession, data_dir: str) -> DataFrame:

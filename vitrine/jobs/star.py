@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.jobs.common import inputs
 from vitrine.operators import dimensions
-from vitrine.operators.cleanse import classify_purchases
+from vitrine.operators.quality import refuse_orphans
 from vitrine.operators.subset import subset_trailing
 from vitrine.plans import exports, fact_store, warehouse
 from vitrine.plans.staging import stage_subset
@@ -46,10 +46,16 @@ def build_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def warehouse_refresh(
-    spark: SparkSession, data_dir: str, database: str = "ml", root: str | None = None
+    spark: SparkSession, data_dir: str, database: str = "ml", root: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Create the warehouse tables if missing and replace them with a validated build."""
+    """Create the warehouse tables if missing and replace them with a validated build.
+
+    Purchases without a dimension row are quarantined; with ``strict`` they make the
+    job refuse the build instead.
+    """
     i = inputs(spark, data_dir)
+    if strict:
+        refuse_orphans(i.purchases, i.articles, i.customers)
     star = build(i.purchases, i.articles, i.customers)
     return warehouse.warehouse_refresh(star, root or run_dir(spark, "warehouse"), database)
 
@@ -63,23 +69,38 @@ def _database_url(spark: SparkSession, url: str | None) -> str:
     return jdbc.local_derby_url()
 
 
-def _export(spark: SparkSession, data_dir: str, url: str | None, properties: dict | None):
+def _export(
+    spark: SparkSession, data_dir: str, url: str | None, properties: dict | None, connections: int | None = None
+):
     i = inputs(spark, data_dir)
     star = build(i.purchases, i.articles, i.customers)
-    _, staged = warehouse.build_and_stage(star, run_dir(spark, "export-star"))
+    root = run_dir(spark, "export-star")
+    _, staged = warehouse.build_and_stage(star, root)
     url = _database_url(spark, url)
-    exports.export_star(staged, url, properties)
-    maps = exports.read_key_maps(spark, url, properties)
+    connections = connections or spark.sparkContext.defaultParallelism
+    exports.export_star(staged, url, properties, connections)
+    maps = exports.read_key_maps(spark, url, properties, connections)
     exports.check_key_maps(maps, staged)
+    exports.database_counts(spark, url, properties).write.parquet(f"{root}/database_counts")
     return url, staged, maps
 
 
 def export_star_to_database(
-    spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: dict | None = None,
+    connections: int | None = None,
 ) -> DataFrame:
-    """Publish the star to a relational database and return the facts read back."""
-    url, _, _ = _export(spark, data_dir, url, properties)
-    return exports.read_facts(spark, url, properties)
+    """Publish the star to a relational database and return the facts read back.
+
+    ``connections`` write and read each table at once, by default as many as the
+    cluster has cores.  Row counts per table are kept under ``database_counts``
+    beside the exported star.
+    """
+    connections = connections or spark.sparkContext.defaultParallelism
+    url, _, _ = _export(spark, data_dir, url, properties, connections)
+    return exports.read_facts(spark, url, properties, connections)
 
 
 def read_key_maps_jdbc(
@@ -91,17 +112,29 @@ def read_key_maps_jdbc(
 
 
 def load_staged_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the trailing six-month subset by month, load it into a star and audit each month."""
+    """Stage the trailing six-month subset by month, load it into a star and audit each month.
+
+    The facts of the written star are counted, per month and in total; both counts are
+    kept under ``audit`` beside the star.
+    """
     root = out_dir or run_dir(spark, "staged-load")
     i = inputs(spark, data_dir)
     staged = stage_subset(subset_trailing(i.purchases, i.articles, i.customers), f"{root}/subset")
     star = build(staged.purchases.drop("month"), staged.articles, staged.customers)
-    warehouse.build_and_stage(star, f"{root}/star")
-    classified = classify_purchases(staged.purchases, staged.articles, staged.customers)
-    return classified.groupBy("month").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
+    _, loaded = warehouse.build_and_stage(star, f"{root}/star")
+    digits = F.col("date_key").cast("string")
+    month = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2))
+    facts = loaded.f_transactions.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    read = staged.purchases.groupBy("month").agg(F.count(F.lit(1)).alias("rows_read"))
+    audit = read.join(facts, "month", "left").select(
+        "month", "rows_read", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded")
+    )
+    audit.write.parquet(f"{root}/audit/months")
+    audit = spark.read.parquet(f"{root}/audit/months")
+    audit.agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_loaded").alias("rows_loaded")).write.parquet(
+        f"{root}/audit/total"
     )
+    return audit
 
 
 def resume_fact_load(

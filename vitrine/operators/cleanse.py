@@ -79,58 +79,29 @@ def _typed(rows: DataFrame) -> DataFrame:
     )
 
 
-# Largest set of unknown ids broadcast to every task by the "unknown_ids"
-# membership strategy; beyond it the test falls back to a shuffled semi join.
-UNKNOWN_IDS_BROADCAST_LIMIT = 1_000_000
-
-
-def drop_unknown(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    limit: int = UNKNOWN_IDS_BROADCAST_LIMIT,
-    ids_from: DataFrame | None = None,
-) -> DataFrame:
-    """Rows whose ``key`` occurs in ``dimension``, without shuffling the rows when few ids are unknown.
-
-    The distinct ids of ``rows`` missing from the dimension are found first
-    (a scan of one column, combined map-side).  When at most ``limit`` ids are
-    missing, that checked set is broadcast and removed with an anti-join, so
-    the rows stay where they are; otherwise the rows take the shuffled
-    semi join.  Rows with a null key are dropped either way.  ``ids_from``
-    (by default ``rows``) is any frame holding at least the ids of ``rows``.
-    """
-    rows = rows.where(F.col(key).isNotNull())
-    ids = (rows if ids_from is None else ids_from).select(key).where(F.col(key).isNotNull()).distinct()
-    unknown = ids.join(dimension.select(key), key, "left_anti")
-    if unknown.limit(limit + 1).count() <= limit:
-        return rows.join(F.broadcast(unknown), key, "left_anti")
-    return rows.join(dimension.select(key), key, "left_semi")
+def accepted_purchases(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
+    """The purchase rows that become facts, keyed by business ids."""
+    rows = complete_rows(purchases)
+    rows = rows.join(articles.select("article_id"), "article_id", "left_semi")
+    rows = rows.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return _typed(rows)
 
 
-def accepted_purchases(
-    purchases: DataFrame, articles: DataFrame, customers: DataFrame, membership: str = "join"
-) -> DataFrame:
-    """The purchase rows that become facts, keyed by business ids.
+def article_sales(purchases: DataFrame, articles: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
+    """Accepted purchases summed per article and ``by``, with the article's warehouse attributes.
 
-    ``membership`` chooses how ids are checked against the catalogue and the
-    register: ``join`` (left-semi joins; Spark broadcasts a small dimension
-    and shuffles otherwise) or ``unknown_ids`` (see ``drop_unknown``: for
-    very large logs whose dimensions are too big to broadcast).  Both give
-    the same rows.
+    ``price`` is the sum of prices, ``exact`` the same in whole ten-thousandths, which
+    doesn't depend on the order of the rows, and ``units`` the number of rows.  Summing
+    comes before the join, so no purchase row is shuffled by its article; the join
+    drops unknown articles.  An article id whose kept columns disagree fails the job.
     """
-    rows = complete_rows(purchases)
-    if membership == "join":
-        rows = rows.join(articles.select("article_id"), "article_id", "left_semi")
-        rows = rows.join(customers.select("customer_id"), "customer_id", "left_semi")
-    elif membership == "unknown_ids":
-        # Both unknown sets come from the same complete rows, one column each.
-        base = rows
-        rows = drop_unknown(rows, articles, "article_id", UNKNOWN_IDS_BROADCAST_LIMIT, ids_from=base)
-        rows = drop_unknown(rows, customers, "customer_id", UNKNOWN_IDS_BROADCAST_LIMIT, ids_from=base)
-    else:
-        raise ValueError("membership must be 'join' or 'unknown_ids'")
-    return _typed(rows)
+    rows = _typed(complete_rows(purchases).join(customers.select("customer_id"), "customer_id", "left_semi"))
+    sums = rows.groupBy("article_id", *by).agg(
+        F.sum("price").alias("price"),
+        F.sum(F.round(F.col("price") * 10_000).cast("long")).alias("exact"),
+        F.count(F.lit(1)).alias("units"),
+    )
+    return sums.join(article_attributes(articles), "article_id", "inner")
 
 
 def accepted_with_articles(
@@ -176,7 +147,7 @@ def classify_purchases(purchases: DataFrame, articles: DataFrame, customers: Dat
 def quarantine(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows that cannot become facts, unchanged, with the reason they failed."""
     classified = classify_purchases(purchases, articles, customers)
-    return classified.where(F.col("reason").isNotNull()).select(*PURCHASE_COLUMNS, "reason")
+    return classified.where(F.col("reason").isNotNull()).select(*purchases.columns, "reason")
 
 
 # Reference SQL (DuckDB dialect) for the accepted rows, used as a common

@@ -14,10 +14,9 @@ skipped by the scan.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import month_key
@@ -41,8 +40,8 @@ class Subset:
     purchases: DataFrame
     all_articles: DataFrame
     all_customers: DataFrame
-    # Counts the input rows while the kept rows are computed (no extra pass).
-    rows_read: Observation | None = None
+    # The uncut purchases.  Counting them reads no column, whereas a count taken while
+    # the kept rows are computed would keep their date filter from reaching the scan.
     source: DataFrame | None = None
 
     @property
@@ -55,7 +54,7 @@ class Subset:
 
     def with_purchases(self, kept: DataFrame) -> "Subset":
         """The same cut with its purchases replaced (for example by the rows already written)."""
-        return Subset(kept, self.all_articles, self.all_customers, self.rows_read, self.source)
+        return Subset(kept, self.all_articles, self.all_customers, self.source)
 
 
 def _as_date(value) -> dt.date | None:
@@ -191,13 +190,19 @@ WHERE CAST(('0x' || substr(md5(k), 1, 8)) AS BIGINT) < {float(frac)} * 429496729
 
 
 def semi_join_articles(articles: DataFrame, kept: DataFrame) -> DataFrame:
-    """Articles rows (all columns, repeats kept) whose article_id occurs in ``kept``."""
-    return articles.join(kept.select("article_id"), "article_id", "left_semi").select(*articles.columns)
+    """Articles rows (all columns, repeats kept) whose article_id occurs in ``kept``.
+
+    Each task reduces its purchases to distinct ids before the shuffle, so an
+    article that holds a large share of them costs one row per task.
+    """
+    ids = kept.select("article_id").distinct()
+    return articles.join(ids, "article_id", "left_semi").select(*articles.columns)
 
 
 def semi_join_customers(customers: DataFrame, kept: DataFrame) -> DataFrame:
     """Customers rows (all columns, repeats kept) whose customer_id equals one in ``kept`` exactly."""
-    return customers.join(kept.select("customer_id"), "customer_id", "left_semi").select(*customers.columns)
+    ids = kept.select("customer_id").distinct()
+    return customers.join(ids, "customer_id", "left_semi").select(*customers.columns)
 
 
 def retained_keys(kept: DataFrame) -> DataFrame:
@@ -207,31 +212,23 @@ def retained_keys(kept: DataFrame) -> DataFrame:
     return a.unionByName(c).where(F.col("key_value").isNotNull()).distinct()
 
 
-def _observed(purchases: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"rows_read_{uuid.uuid4().hex[:8]}")
-    return purchases.observe(obs, F.count(F.lit(1)).alias("rows_read")), obs
-
-
 def subset_by_dates(purchases: DataFrame, articles: DataFrame, customers: DataFrame, start=None, end=None) -> Subset:
     """Rows of [start, end] (each bound optional) with the articles and customers they reference."""
-    source, obs = _observed(purchases)
-    return Subset(with_month(filter_date_range(source, start, end)), articles, customers, obs, purchases)
+    return Subset(with_month(filter_date_range(purchases, start, end)), articles, customers, purchases)
 
 
 def subset_trailing(purchases: DataFrame, articles: DataFrame, customers: DataFrame, months: int = 6) -> Subset:
     """Rows of the last ``months`` calendar months with the articles and customers they reference."""
     start, end = trailing_window(latest_date(purchases), months)
-    source, obs = _observed(purchases)
-    kept = filter_date_range(source, start, end) if end is not None else source.where(F.lit(False))
-    return Subset(with_month(kept), articles, customers, obs, purchases)
+    kept = filter_date_range(purchases, start, end) if end is not None else purchases.where(F.lit(False))
+    return Subset(with_month(kept), articles, customers, purchases)
 
 
 def subset_by_fraction(
     purchases: DataFrame, articles: DataFrame, customers: DataFrame, frac: float, seed: int = 42
 ) -> Subset:
     """A portable seeded sample with the articles and customers it references."""
-    source, obs = _observed(purchases)
-    return Subset(portable_sample(source, frac, seed), articles, customers, obs, purchases)
+    return Subset(portable_sample(purchases, frac, seed), articles, customers, purchases)
 
 
 def subset_dataset(

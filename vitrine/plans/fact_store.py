@@ -36,7 +36,7 @@ FACT_STORE_SCHEMA = T.StructType(
         T.StructField("ingest_ts", T.TimestampNTZType()),
     ]
 )
-COMMIT_SCHEMA = "month string, committed_at timestamp"
+COMMIT_SCHEMA = "month string, committed_at timestamp, open boolean"
 
 
 def store_rows(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,10 +69,12 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def committed_months(spark: SparkSession, store: str) -> set[str]:
-    """Months recorded as committed in the store's commit log."""
+    """Months whose last record in the store's commit log says that they are complete."""
     path = f"{store.rstrip('/')}/_commits"
     try:
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(path).select("month").distinct().collect()
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        last = log.groupBy("month").agg(F.max(F.struct("committed_at", "open")).alias("last"))
+        rows = last.where(~F.coalesce("last.open", F.lit(False))).select("month").collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return set()
@@ -80,8 +82,13 @@ def committed_months(spark: SparkSession, store: str) -> set[str]:
     return {r[0] for r in rows}
 
 
-def _record_commit(spark: SparkSession, store: str, month: str) -> None:
-    row = spark.createDataFrame([(month, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
+def _record(spark: SparkSession, store: str, month: str, is_open: bool) -> None:
+    """Log that a month is about to be swapped (open) or complete.
+
+    The swap removes the old month before the new one is in place.  A month that a
+    stopped run left open doesn't count as committed, so the next load writes it anew.
+    """
+    row = spark.createDataFrame([(month, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), is_open)], COMMIT_SCHEMA)
     row.write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
 
 
@@ -134,7 +141,7 @@ def load_by_month(
 ) -> list[str]:
     """Load every month not yet committed, committing each one after its write.
 
-    The log is read once: accepted rows are staged under one folder per
+    The log is read once: accepted rows of the months still missing are staged under one folder per
     month inside the store's hidden ``_staging`` area, then each month is
     swapped into the store from its own staging folder (a partition-pruned
     read) and recorded in the commit log.  ``max_months`` stops after that
@@ -144,7 +151,8 @@ def load_by_month(
     spark = purchases.sparkSession
     done = committed_months(spark, store)
     staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
-    store_rows(purchases, articles, customers).hint("rebalance", "month").write.mode(
+    rows = store_rows(purchases, articles, customers).where(~F.col("month").isin(sorted(done)))
+    rows.hint("rebalance", "month").write.mode(
         "overwrite"
     ).partitionBy("month").parquet(staging)
     staged = read_store(spark, staging)
@@ -153,8 +161,9 @@ def load_by_month(
         todo = todo[:max_months]
     for month in todo:
         # Staged month folders exist only for months with rows.
+        _record(spark, store, month, True)
         replace_month(staged.where(F.col("month") == month), store, month, may_be_empty=False)
-        _record_commit(spark, store, month)
+        _record(spark, store, month, False)
     return todo
 
 
@@ -168,8 +177,9 @@ def replace_month_facts(
     purchases: DataFrame, articles: DataFrame, customers: DataFrame, store: str, month: str
 ) -> None:
     """Rebuild one month's facts from the log and swap them in; other months stay as they were."""
+    _record(purchases.sparkSession, store, month, True)
     replace_month(month_rows(purchases, articles, customers, month), store, month)
-    _record_commit(purchases.sparkSession, store, month)
+    _record(purchases.sparkSession, store, month, False)
 
 
 STORE_SUMMARY_SQL_BODY = """

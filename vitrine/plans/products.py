@@ -1,7 +1,8 @@
 """Product reports over accepted purchases joined to article attributes.
 
-The input is ``accepted_with_articles``: one row per accepted purchase with
-the article's warehouse attributes.  A null label is a label of its own.
+The input is ``article_sales`` (sums per article, for reports of sales and units)
+or ``accepted_with_articles`` (one row per accepted purchase, for reports that count
+buyers), both with the article's warehouse attributes.  A null label is a label of its own.
 
 Top-k per group uses ``row_number() <= k`` over a window partitioned by the
 group.  Spark plans that as a partial group limit before the shuffle and a
@@ -29,17 +30,20 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
 
 
-def top_categories(accepted_articles: DataFrame, k: int = 10) -> DataFrame:
-    """The k labels with the highest sales for product group, colour and garment group."""
+def top_categories(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The k labels with the highest sales for product group, colour and garment group.
+
+    ``sales`` has a row per article.  Labels are ranked by exact sums, so equal sales tie.
+    """
     pairs = F.array(
         *[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("label")) for a in CATEGORY_ATTRIBUTES]
     )
-    rows = accepted_articles.select(F.inline(pairs), "price")
+    rows = sales.select(F.inline(pairs), "price", "exact", "units")
     agg = rows.groupBy("attribute", "label").agg(
-        F.sum("price").alias("sales"), F.count(F.lit(1)).alias("units")
+        F.sum("price").alias("sales"), F.sum("exact").alias("exact"), F.sum("units").alias("units")
     )
     top = top_k_per_group(
-        agg, ["attribute"], [F.col("sales").desc(), F.col("label").asc_nulls_first()], k
+        agg, ["attribute"], [F.col("exact").desc(), F.col("label").asc_nulls_first()], k
     )
     return top.select("attribute", "rank", "label", "sales", "units")
 
@@ -59,11 +63,9 @@ SELECT * FROM ranked WHERE rank <= 10
 """
 
 
-def top_articles_per_group(accepted_articles: DataFrame, k: int = 5) -> DataFrame:
-    """The k best-selling articles by units within each product group."""
-    agg = accepted_articles.groupBy("product_group_name", "article_id").agg(
-        F.count(F.lit(1)).alias("units"), F.sum("price").alias("sales")
-    )
+def top_articles_per_group(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The k best-selling articles by units within each product group; ``sales`` has a row per article."""
+    agg = sales.select("product_group_name", "article_id", "units", F.col("price").alias("sales"))
     top = top_k_per_group(
         agg, ["product_group_name"], [F.col("units").desc(), F.col("article_id").asc()], k
     )
@@ -82,10 +84,35 @@ SELECT * FROM ranked WHERE rank <= 5
 """
 
 
-def season_matrix(accepted_articles: DataFrame) -> DataFrame:
-    """Sales of each product group in each season, summed over all years."""
-    rows = accepted_articles.select("product_group_name", season("purchase_date").alias("season"), "price")
-    return rows.groupBy("product_group_name").pivot("season", list(SEASONS)).agg(F.sum("price"))
+def season_matrix(sales: DataFrame) -> DataFrame:
+    """Sales of each product group in each season, summed over all years; ``sales`` is per article and month."""
+    return season_matrix_by_attribute(sales, ("product_group_name",)).drop("attribute").withColumnRenamed(
+        "label", "product_group_name"
+    )
+
+
+def season_matrix_by_attribute(
+    sales: DataFrame, attributes: tuple[str, ...] = ("colour_group_name", "garment_group_name")
+) -> DataFrame:
+    """Sales of each label of each attribute in each season; ``sales`` is per article and month."""
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("label")) for a in attributes])
+    first_day = F.to_date(F.concat("month", F.lit("-01")))
+    rows = sales.select(F.inline(pairs), season(first_day).alias("season"), "price")
+    return rows.groupBy("attribute", "label").pivot("season", list(SEASONS)).agg(F.sum("price"))
+
+
+SEASON_MATRIX_BY_ATTRIBUTE_SQL = "WITH" + ACCEPTED_ARTICLES_SQL_CTE + """,
+s AS (
+  SELECT 'colour_group_name' AS attribute, colour_group_name AS label, price, month(purchase_date) AS m FROM accepted_articles
+  UNION ALL SELECT 'garment_group_name', garment_group_name, price, month(purchase_date) FROM accepted_articles
+)
+SELECT attribute, label,
+       sum(price) FILTER (WHERE m IN (12, 1, 2)) AS winter,
+       sum(price) FILTER (WHERE m IN (3, 4, 5)) AS spring,
+       sum(price) FILTER (WHERE m IN (6, 7, 8)) AS summer,
+       sum(price) FILTER (WHERE m IN (9, 10, 11)) AS autumn
+FROM s GROUP BY 1, 2
+"""
 
 
 SEASON_MATRIX_SQL = "WITH" + ACCEPTED_ARTICLES_SQL_CTE + """,
@@ -105,10 +132,10 @@ FROM s GROUP BY 1
 """
 
 
-def price_trend_by_group(accepted_articles: DataFrame) -> DataFrame:
-    """Monthly sales, units and average price per product group."""
-    agg = accepted_articles.groupBy("month", "product_group_name").agg(
-        F.sum("price").alias("sales"), F.count(F.lit(1)).alias("units")
+def price_trend_by_group(sales: DataFrame) -> DataFrame:
+    """Monthly sales, units and average price per product group; ``sales`` is per article and month."""
+    agg = sales.groupBy("month", "product_group_name").agg(
+        F.sum("price").alias("sales"), F.sum("units").alias("units")
     )
     return agg.select(
         "month", "product_group_name", "sales", "units", safe_divide("sales", "units").alias("avg_price")
@@ -121,10 +148,10 @@ FROM accepted_articles GROUP BY 1, 2
 """
 
 
-def online_share_by_group(accepted_articles: DataFrame) -> DataFrame:
-    """Store and online sales per product group and the online share."""
+def online_share_by_group(sales: DataFrame) -> DataFrame:
+    """Store and online sales per product group and the online share; ``sales`` is per article and channel."""
     ch = F.col("sales_channel_id")
-    agg = accepted_articles.groupBy("product_group_name").agg(
+    agg = sales.groupBy("product_group_name").agg(
         F.coalesce(F.sum(F.when(ch == 1, F.col("price"))), F.lit(0.0)).alias("store_sales"),
         F.coalesce(F.sum(F.when(ch == 2, F.col("price"))), F.lit(0.0)).alias("online_sales"),
     )

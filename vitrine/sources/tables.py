@@ -2,7 +2,7 @@
 
 Declared types are applied by column name, never by position, and columns
 the declaration does not know pass through unchanged.  Parquet is the
-default; the CSV readers in ``vitrine.sources.csv`` apply the same rule.
+default; the CSV readers in ``vitrine.sources.files`` apply the same rule.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ class Inputs:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast the declared columns by name and keep any other column after them.
 
-    Text numbers such as '25.0' go through double before an integer cast so
-    that they are not rejected.  Declared columns missing from ``df`` are an
+    Text is cast to whole numbers directly, so long ids keep every digit; only
+    text such as '25.0' goes through double.  Declared columns missing from ``df`` are an
     error: silently inventing them would hide a broken export.
     """
     present = set(df.columns)
@@ -42,7 +42,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         c = F.col(field.name)
         integral = isinstance(field.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
         if integral and source_types[field.name] == "string":
-            c = c.cast("double")
+            c = F.coalesce(c.try_cast("bigint"), c.cast("double").cast("bigint"))
         cols.append(c.cast(field.dataType).alias(field.name))
     declared = {f.name for f in schema.fields}
     extra = [F.col(c) for c in df.columns if c not in declared]

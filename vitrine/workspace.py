@@ -44,3 +44,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure the SparkContext has a checkpoint folder (see ``shared_dir``)."""
     shared_dir(spark)
+
+
+def reveal(spark: SparkSession, hidden: str, folder: str) -> None:
+    """Move a finished folder to its place in one step, so readers see all of it or nothing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = path(folder)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(target.getParent())
+    if not store.rename(path(hidden), target):
+        raise OSError(f"could not move {hidden} to {folder}")
