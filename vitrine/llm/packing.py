@@ -41,7 +41,7 @@ POOL_WINDOWS = 256
 CRUMB_SHARE = 0.05
 CRUMB_TOKENS = 32
 #: Words whose ids a worker process remembers at most; beyond it starts over.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 
 _PIECE = "sequence_id long, offset long, start long, length long, doc_tokens long, ids_crc32 long"
 
@@ -81,8 +81,9 @@ class WordTokenizer:
         if b"<|" not in raw:  # a special token is matched as it is written
             raw = _BEFORE_MARK.sub(b" ", raw.lower())
         words, known = raw.split(), self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(known) > CACHED_WORDS:  # those learned last are the rarest
+            for _ in range(CACHED_WORDS // 2):
+                known.popitem()
         for word in words:
             if word not in known:
                 known[word] = self._ids(word)
