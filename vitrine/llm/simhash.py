@@ -66,7 +66,8 @@ def _fingerprints(words: int):
     def column_of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return column_of
+    # A join on the fingerprint would otherwise compute it a second time to drop nulls.
+    return column_of.asNondeterministic()
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
