@@ -66,13 +66,6 @@ def conflicting_keys(df: DataFrame, key: str, attrs: tuple[str, ...] | list[str]
     return bounds.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key)
 
 
-def raise_on_conflicts(df: DataFrame, key: str, attrs: tuple[str, ...] | list[str], what: str) -> None:
-    """Eager check used before writing: raise naming up to 20 conflicting ids."""
-    sample = [r[0] for r in conflicting_keys(df, key, attrs).limit(20).collect()]
-    if sample:
-        raise KeyConflictError(f"conflicting rows for {what}: {sample}")
-
-
 def raise_on_dimension_conflicts(articles: DataFrame, customers: DataFrame) -> None:
     """Eager check of both dimensions in one job: raise naming up to 20 conflicting ids per table."""
     a = conflicting_keys(article_rows(articles), "article_id", ARTICLE_ATTRIBUTES).select(
