@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs.common import accepted, accepted_articles, article_sales, inputs
 from vitrine.operators.cleanse import accepted_purchases
-from vitrine.plans import approx, customers, products
+from vitrine.plans import approx, assortment, customers, products, slices
 
 
 def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +141,19 @@ def repeat_purchase_rate_by_group(spark: SparkSession, data_dir: str) -> DataFra
 def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, sales and unit share per price band, month and channel."""
     return products.price_band_mix(accepted(spark, data_dir))
+
+
+def measures_by_attribute(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Sales, buyers, prior-year sales and retention of a period per value of every attribute."""
+    i = inputs(spark, data_dir)
+    return slices.measures_by_attribute(i.purchases, i.articles, i.customers, start, end)
+
+
+def article_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sale, launch units and marked-down units of every catalogue article."""
+    return assortment.article_lifecycle(accepted(spark, data_dir), inputs(spark, data_dir).articles)
+
+
+def product_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product types bought together in one basket, in sets of any size, and how strongly."""
+    return assortment.product_type_rules(accepted_articles(spark, data_dir))

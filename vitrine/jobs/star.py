@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from vitrine.jobs.common import inputs
 from vitrine.operators import dimensions
 from vitrine.operators.quality import refuse_orphans
-from vitrine.operators.subset import subset_trailing
+from vitrine.operators.subset import subset_by_dates, subset_trailing, trailing_window
 from vitrine.plans import exports, fact_store, warehouse
 from vitrine.plans.staging import stage_subset
 from vitrine.plans.star import build_star as build
 from vitrine.plans.star import constraint_report
-from vitrine.sources import jdbc
+from vitrine.schemas import RAW_SCHEMAS
+from vitrine.sources import files, jdbc
 from vitrine.workspace import is_local, run_dir
 
 
@@ -137,6 +138,35 @@ def load_staged_months(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audit
 
 
+def warehouse_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Build the star of the last six months from ``purchases.csv``, ``articles.csv`` and ``customers.csv``.
+
+    Each is a headed file or a folder of them.  The kept purchases, split by month, and
+    their articles and customers are staged under ``subset``, the star's tables under
+    ``star``, and the numbers of purchases read, kept and loaded under ``report``.
+    Returns the facts.  If no purchase value holds a line break, ``multi_line=False``
+    reads a large purchase file in splits.
+    """
+    root = out_dir or run_dir(spark, "csv-warehouse")
+    purchases, articles, customers = (
+        files.read_csv_typed(spark, f"{data_dir}/{name}.csv", RAW_SCHEMAS[name], multi_line or name != "purchases")
+        for name in ("purchases", "articles", "customers")
+    )
+    rows_read, latest = purchases.agg(F.count(F.lit(1)), F.to_date(F.max("t_dat"))).first()
+    cut = subset_by_dates(purchases, articles, customers, *trailing_window(latest))
+    staged = stage_subset(cut, f"{root}/subset", rows_read=rows_read)
+    star = build(staged.purchases.drop("month"), staged.articles, staged.customers)
+    _, loaded = warehouse.build_and_stage(star, f"{root}/star")
+    loaded.f_transactions.agg(
+        F.lit(rows_read).alias("rows_read"),
+        F.lit(staged.report["rows_kept"]).alias("rows_kept"),
+        F.count(F.lit(1)).alias("rows_loaded"),
+    ).write.parquet(f"{root}/report")
+    return loaded.f_transactions
+
+
 def resume_fact_load(
     spark: SparkSession, data_dir: str, store: str | None = None, max_months: int | None = None
 ) -> DataFrame:
