@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 import fixture_tables as fx
 from vitrine.jobs.star import warehouse_from_csv
 from vitrine.operators.cleanse import accepted_purchases, accepted_with_articles
-from vitrine.plans import assortment, slices
+from vitrine.operators.dimensions import KeyConflictError
+from vitrine.plans import assortment, increments, slices
 from vitrine.sources.files import write_csv
 
 
@@ -73,3 +74,23 @@ def test_warehouse_from_csv_files(spark, scratch, multi_line):
     staged = spark.read.parquet(f"{scratch}/out/subset/purchases")
     assert {r["till"] for r in staged.collect()} == {"t,7"}
     assert spark.read.parquet(f"{scratch}/out/subset/articles").where(F.col("article_id") == long_id).count() == 1
+
+
+def test_a_star_grows_without_renumbering(spark, scratch):
+    p, a, c = fx.inputs(spark)
+    root, cutoff = f"{scratch}/star", dt.datetime(2020, 3, 1)
+    facts = increments.load_in_two(p, a, c, root, cutoff)
+    assert facts.count() == 9
+    keys = {r["article_id"]: r["article_key"] for r in increments.read_table(spark, root, "d_article").collect()}
+    assert keys == {101: 1, 102: 2, 103: 3, 104: 4}
+    days = increments.read_table(spark, root, "d_date")
+    assert days.count() == days.distinct().count() == (dt.date(2020, 8, 31) - dt.date(2019, 2, 28)).days + 1
+    assert increments.load_in_two(p, a, c, root, cutoff).count() == 9
+    # An article that would sort first gets the next key; one that changed is refused.
+    new = fx.articles(spark, [(7, "late", 10, 1, "Tops", 1, "Black", "Jersey")])
+    sale = fx.purchases(spark, [("2018-01-01", "c1", 7, 3.0, 1)])
+    assert increments.add_batch(sale, new, c, root, "late")
+    added = increments.read_table(spark, root, "f_transactions").where("date_key = 20180101")
+    assert [r["article_key"] for r in added.collect()] == [5]
+    with pytest.raises(KeyConflictError):
+        increments.add_batch(sale, new.withColumn("colour_group_name", F.lit("Red")), c, root, "changed")

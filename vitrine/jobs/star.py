@@ -7,6 +7,8 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from vitrine.jobs.common import inputs
 from vitrine.operators import dimensions
 from vitrine.operators.quality import refuse_orphans
 from vitrine.operators.subset import subset_by_dates, subset_trailing, trailing_window
-from vitrine.plans import exports, fact_store, warehouse
+from vitrine.plans import exports, fact_store, increments, warehouse
 from vitrine.plans.staging import stage_subset
 from vitrine.plans.star import build_star as build
 from vitrine.plans.star import constraint_report
@@ -138,6 +140,14 @@ def load_staged_months(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audit
 
 
+def incremental_star_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.datetime = dt.datetime(2024, 7, 1)
+) -> DataFrame:
+    """Load the rows landed before ``cutoff`` into a star, add all later ones, and return its facts."""
+    i = inputs(spark, data_dir)
+    return increments.load_in_two(i.purchases, i.articles, i.customers, out_dir or run_dir(spark, "growing-star"), cutoff)
+
+
 def warehouse_from_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = True
 ) -> DataFrame:

@@ -46,6 +46,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a file or folder exists."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def reveal(spark: SparkSession, hidden: str, folder: str) -> None:
     """Move a finished folder to its place in one step, so readers see all of it or nothing."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
