@@ -1,11 +1,10 @@
 """Find passages of benchmark items, edited ones too, in training documents.
 
-Word n-grams of the items are looked up in all documents.  How many documents hold
-each n-gram is counted over the whole corpus first, and of each item only the rarer
-half serve as seeds, so frequent phrases bring no candidates.  Where a document
-holds a seed, the words around it are aligned with the item (Smith-Waterman), and the
-alignment's score says how much of the item the document repeats, in order, with words
-changed, left out or put in.
+All word n-grams of the items serve as seeds and are looked up in all documents.  Where
+a document holds a seed, the words around it are aligned with the item (Smith-Waterman),
+and the alignment's score says how much of the item the document repeats, in order, with
+words changed, left out or put in.  Frequent phrases bring many places to align; those
+that share too few words with the item for the least score are passed over first.
 
 Items go to the workers in blocks of bounded size, and all documents are read for each
 block; documents are never shuffled or joined with each other.
@@ -58,12 +57,22 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def ceiling(words: list[str], others: set[str]) -> int:
+    """A score that no alignment of the words with a text of the others exceeds."""
+    best = score = 0
+    for word in words:
+        score = score + MATCH if word in others else max(0, score + max(MISMATCH, GAP))
+        best = max(best, score)
+    return best
+
+
 class Items:
     """Benchmark items with the places of their seeds."""
 
     def __init__(self, rows: list[tuple], size: int):
         self.ids = [r[0] for r in rows]
         self.words = [words_of(r[1]) for r in rows]
+        self.vocabularies = [{*own} for own in self.words]
         self.size = size
         numbers: dict[str, int] = {}
         self.coded = [np.array([numbers.setdefault(w, len(numbers)) for w in own], np.int64) for own in self.words]
@@ -82,16 +91,6 @@ class Items:
                 if gram in self.places:
                     yield at, gram
 
-    def keep_rare(self, documents: dict[tuple, int]) -> None:
-        """Of each item keep the half of its seeds that the fewest documents hold."""
-        kept: dict[tuple, list[tuple[int, int]]] = {}
-        for item, own in enumerate(self.words):
-            places = list(enumerate(_grams(own, self.size)))
-            places.sort(key=lambda p: (documents.get(p[1], 0), p[0]))
-            for at, gram in places[: -(-len(places) // 2)]:
-                kept.setdefault(gram, []).append((item, at))
-        self.places = kept
-
     def leaks(self, text: str | None, least: float) -> list[tuple]:
         """(item id, score, first word, word after the last) of items that a text repeats."""
         words = words_of(text)
@@ -105,6 +104,7 @@ class Items:
         out = []
         for item, own in spans.items():
             best, length = (0, 0), len(self.words[item])
+            needed = least * MATCH * length
             own.sort()
             merged = [own[0]]
             for low, high in own[1:]:
@@ -113,10 +113,13 @@ class Items:
                 else:
                     merged.append([low, high])
             for low, high in merged:
-                passage = np.array([self.numbers.get(w, -1) for w in words[low:high]], np.int64)
+                near = words[low:high]
+                if ceiling(near, self.vocabularies[item]) < needed or ceiling(self.words[item], {*near}) < needed:
+                    continue
+                passage = np.array([self.numbers.get(w, -1) for w in near], np.int64)
                 score, end = align(self.coded[item], passage)
                 best = max(best, (score, low + end))
-            if best[0] >= least * MATCH * length:
+            if best[0] >= needed:
                 out.append((self.ids[item], best[0] / (MATCH * length), max(0, best[1] - length), best[1]))
         return sorted(out, key=lambda x: x[2:])
 
@@ -130,23 +133,6 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iter
         yield Items([tuple(r) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block).collect()], size)
 
 
-def _count_documents(texts: DataFrame, items: Items) -> None:
-    """Keep an item block's rare seeds by the documents that hold them, over the whole corpus."""
-    grams = list(items.places)
-    number = {g: i for i, g in enumerate(grams)}
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(len(grams), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                held[list({number[g] for _, g in items.hits(words_of(text))})] += 1
-        found = np.nonzero(held)[0]
-        yield pd.DataFrame({"gram": found, "documents": held[found]})
-
-    seen = texts.mapInPandas(count, "gram long, documents long").groupBy("gram").agg(F.sum("documents"))
-    items.keep_rare({grams[g]: n for g, n in seen.collect()})
-
-
 def _leaks(items: Items, id_type: str, least: float):
     @F.pandas_udf(f"array<struct<item_id: {id_type}, score: double, first_word: int, end_word: int>>")
     def found(texts: pd.Series) -> pd.Series:
@@ -173,11 +159,9 @@ def find_leaks(
     documents each get their rows.
     """
     id_type = benchmark.schema[item_id_col].dataType.simpleString()
-    texts = docs.select(column(docs, text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     out = docs.sparkSession.createDataFrame([], f"`{id_col}` {kind}, item_id {id_type}, score double, first_word int, end_word int")
     for items in _blocks(benchmark, item_id_col, item_text_col, size):
-        _count_documents(texts, items)
         found = _leaks(items, id_type, least)(column(docs, text_col))
         out = out.unionByName(docs.select(column(docs, id_col), F.explode(found).alias("leak")).select(column(docs, id_col), "leak.*"))
     return out
@@ -194,8 +178,7 @@ def drop_leaking(
 ) -> DataFrame:
     """The documents that repeat no benchmark item, with all their columns."""
     id_type = benchmark.schema[item_id_col].dataType.simpleString()
-    mark, texts, out = free_name(docs, "leaks"), docs.select(column(docs, text_col).alias("text")), docs
+    mark, out = free_name(docs, "leaks"), docs
     for items in _blocks(benchmark, item_id_col, item_text_col, size):
-        _count_documents(texts, items)
         out = out.withColumn(mark, _leaks(items, id_type, least)(column(docs, text_col))).where(F.size(mark) == 0).drop(mark)
     return out
