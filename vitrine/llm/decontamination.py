@@ -25,6 +25,9 @@ from vitrine.llm.tables import column, free_name
 SEED_WORDS = 3
 #: Share of an item's best possible alignment score from which a document counts as leaking it.
 MIN_SCORE = 0.5
+#: Words copied in a row that count as a leak however long their item is; an edited passage
+#: counts if it scores as much.
+PASSAGE_WORDS = 13
 #: Characters of items that go to the workers at once.
 BLOCK_CHARS = 20_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -91,7 +94,7 @@ class Items:
                 if gram in self.places:
                     yield at, gram
 
-    def leaks(self, text: str | None, least: float) -> list[tuple]:
+    def leaks(self, text: str | None, least: float, passage_words: int) -> list[tuple]:
         """(item id, score, first word, word after the last) of items that a text repeats."""
         words = words_of(text)
         spans: dict[int, list[list[int]]] = {}
@@ -103,8 +106,8 @@ class Items:
                 own.append([max(0, low), min(len(words), high)])
         out = []
         for item, own in spans.items():
-            best, length = (0, 0), len(self.words[item])
-            needed = least * MATCH * length
+            best, length = (0, 0, 0), len(self.words[item])
+            needed = MATCH * min(least * length, passage_words)
             own.sort()
             merged = [own[0]]
             for low, high in own[1:]:
@@ -118,9 +121,12 @@ class Items:
                     continue
                 passage = np.array([self.numbers.get(w, -1) for w in near], np.int64)
                 score, end = align(self.coded[item], passage)
-                best = max(best, (score, low + end))
+                if score > best[0]:
+                    # Read backwards, the alignment ends where the passage starts.
+                    back = align(self.coded[item][::-1], passage[:end][::-1])[1]
+                    best = (score, low + end - back, low + end)
             if best[0] >= needed:
-                out.append((self.ids[item], best[0] / (MATCH * length), max(0, best[1] - length), best[1]))
+                out.append((self.ids[item], best[0] / (MATCH * length), *best[1:]))
         return sorted(out, key=lambda x: x[2:])
 
 
@@ -133,11 +139,11 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iter
         yield Items([tuple(r) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block).collect()], size)
 
 
-def _leaks(items: Items, id_type: str, least: float):
+def _leaks(items: Items, id_type: str, least: float, passage_words: int):
     @F.pandas_udf(f"array<struct<item_id: {id_type}, score: double, first_word: int, end_word: int>>")
     def found(texts: pd.Series) -> pd.Series:
         names = ("item_id", "score", "first_word", "end_word")
-        return pd.Series([[dict(zip(names, x)) for x in items.leaks(t, least)] for t in texts], dtype=object)
+        return pd.Series([[dict(zip(names, x)) for x in items.leaks(t, least, passage_words)] for t in texts], dtype=object)
 
     return found
 
@@ -151,9 +157,12 @@ def find_leaks(
     item_text_col: str = "text",
     size: int = SEED_WORDS,
     least: float = MIN_SCORE,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """One row (doc id, item_id, score, first_word, end_word) for each item that a document repeats.
 
+    A document repeats an item if their alignment reaches the share ``least`` of the
+    item's best score, or the score of ``passage_words`` words copied in a row.
     Documents that repeat none are absent.  ``score`` is 1 for a whole copy.  Null
     and empty texts and items match nothing; of repeated items one counts, repeated
     documents each get their rows.
@@ -162,7 +171,7 @@ def find_leaks(
     kind = docs.schema[id_col].dataType.simpleString()
     out = docs.sparkSession.createDataFrame([], f"`{id_col}` {kind}, item_id {id_type}, score double, first_word int, end_word int")
     for items in _blocks(benchmark, item_id_col, item_text_col, size):
-        found = _leaks(items, id_type, least)(column(docs, text_col))
+        found = _leaks(items, id_type, least, passage_words)(column(docs, text_col))
         out = out.unionByName(docs.select(column(docs, id_col), F.explode(found).alias("leak")).select(column(docs, id_col), "leak.*"))
     return out
 
@@ -175,10 +184,11 @@ def drop_leaking(
     item_text_col: str = "text",
     size: int = SEED_WORDS,
     least: float = MIN_SCORE,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """The documents that repeat no benchmark item, with all their columns."""
     id_type = benchmark.schema[item_id_col].dataType.simpleString()
     mark, out = free_name(docs, "leaks"), docs
     for items in _blocks(benchmark, item_id_col, item_text_col, size):
-        out = out.withColumn(mark, _leaks(items, id_type, least)(column(docs, text_col))).where(F.size(mark) == 0).drop(mark)
+        out = out.withColumn(mark, _leaks(items, id_type, least, passage_words)(column(docs, text_col))).where(F.size(mark) == 0).drop(mark)
     return out
