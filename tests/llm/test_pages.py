@@ -84,6 +84,16 @@ def test_article_of_a_page(spark):
     assert {r.page_id: r.text for r in got.collect()} == {1: text, 2: "", 3: "", 4: text}
 
 
+@pytest.mark.parametrize("deeper", ["<div>" * 40, "<div>" + "<font>" * 40, "<div>" * 5000])
+def test_every_ancestor_counts(deeper):
+    parts = [
+        f"<{tag}>{deeper}<p>{text}</p></{tag.split()[0]}>"
+        for tag, text in (("article", "The town has a new bridge."), ('aside class="sidebar"', "The shop has a new owner."))
+    ]
+    for page in ("".join(parts), "".join(parts[::-1])):
+        assert html_extraction.default_model().main_text(page) == "The town has a new bridge."
+
+
 def test_held_out_layouts():
     model, right, total = html_extraction.default_model(), 0, 0
     for page, labels in training_pages(200, seed=99):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 #: Elements whose text belongs to the sentence around them.
@@ -21,8 +22,6 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never page text.
 HIDDEN = frozenset("head script style noscript template svg math iframe object textarea select title canvas".split())
-#: Ancestors listed for a block at most.
-ANCESTORS = 30
 #: Elements whose content is not parsed for tags.
 _RAW = frozenset("script style textarea title iframe noscript".split())
 
@@ -36,46 +35,56 @@ _TOKEN = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """A block's text, characters inside links, and the marks of its ancestors, outermost first.
+    """A block's text, characters inside links, and the marks of all its ancestors and of the nearest two.
 
-    An ancestor's marks are its tag and the words of its class, id and role; of deeply
-    nested blocks the innermost ancestors are listed.
+    An ancestor's marks are its tag and the words of its class, id and role.  Inline
+    tags are no ancestors.
     """
 
     text: str
     linked: int
-    path: tuple[tuple[str, ...], ...]
+    inside: frozenset[str]
+    near: frozenset[str]
 
 
-def leaf_blocks(page: str | None) -> list[Block]:
+def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[Block]:
     """Blocks of a page in order; white space is one space, references are decoded.
 
     Comments, scripts, styles and other hidden content are left out, and so are
-    blocks without text.  A null page has no blocks.
+    blocks without text.  A null page has no blocks.  With ``known``, only these marks
+    are listed in ``inside``, so a block costs the same however deep it lies.
     """
     page = page or ""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[str] = []
     texts: list[str] = []
     linked, links, hidden = 0, 0, 0
     counts: Counter = Counter()
+    ancestors: list[tuple[str, ...]] = []  # marks of the open tags that aren't inline
+    inside: Counter = Counter()  # how many ancestors have each mark
 
     def end_block() -> None:
         nonlocal linked
         if texts:
             text = " ".join("".join(texts).split())
             if text:
-                path = tuple(marks for tag, marks in open_tags[-ANCESTORS:] if tag not in INLINE)
-                blocks.append(Block(text, min(linked, len(text)), path))
+                near = frozenset(mark for marks in ancestors[-2:] for mark in marks)
+                blocks.append(Block(text, min(linked, len(text)), frozenset(inside), near))
             texts.clear()
         linked = 0
 
     def close(at: int) -> None:
         nonlocal links, hidden
-        for tag, _ in open_tags[at:]:
+        for tag in open_tags[at:]:
             links -= tag == "a"
             hidden -= tag in HIDDEN
             counts[tag] -= 1
+            if tag not in INLINE:
+                for mark in ancestors.pop():
+                    if inside[mark] > 1:
+                        inside[mark] -= 1
+                    else:
+                        del inside[mark]
         del open_tags[at:]
 
     def add(raw: str) -> None:
@@ -102,10 +111,10 @@ def leaf_blocks(page: str | None) -> list[Block]:
             end_block()
         if m[1]:
             for i in range(len(open_tags) - 1, -1, -1) if counts[tag] else ():
-                if open_tags[i][0] == tag:
+                if open_tags[i] == tag:
                     close(i)
                     break
-                if tag in INLINE and open_tags[i][0] not in INLINE:
+                if tag in INLINE and open_tags[i] not in INLINE:
                     break
             continue
         if tag in VOID:
@@ -117,14 +126,17 @@ def leaf_blocks(page: str | None) -> list[Block]:
             close(0)  # a body ends an unclosed head
         elif tag not in INLINE:
             for i in range(len(open_tags) - 1, -1, -1):
-                inner = open_tags[i][0]
+                inner = open_tags[i]
                 if inner == "p" or inner == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                     close(i)
                     break
                 if inner not in INLINE:
                     break
-        names = " ".join(x or y or z for x, y, z in _NAME.findall(m[3])).lower()
-        open_tags.append((tag, (tag, *dict.fromkeys(_TOKEN.findall(names)))))
+        open_tags.append(tag)
+        if tag not in INLINE:
+            names = " ".join(x or y or z for x, y, z in _NAME.findall(m[3])).lower()
+            ancestors.append((tag, *_TOKEN.findall(names)))
+            inside.update(mark for mark in ancestors[-1] if known is None or mark in known)
         links += tag == "a"
         hidden += tag in HIDDEN
         counts[tag] += 1

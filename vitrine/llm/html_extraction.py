@@ -22,8 +22,8 @@ from vitrine.llm.training_pages import training_pages
 
 def block_features(block: Block) -> set[str]:
     """Names of what holds for a block."""
-    found = {f"in {mark}" for marks in block.path for mark in marks}
-    found |= {f"near {mark}" for marks in block.path[-2:] for mark in marks}
+    found = {f"in {mark}" for mark in block.inside}
+    found |= {f"near {mark}" for mark in block.near}
     words, share = block.text.count(" ") + 1, block.linked / len(block.text)
     found.add(f"words {min(4, words.bit_length() // 2)}")
     found.add(f"linked {int(2 * share)}")
@@ -38,6 +38,7 @@ class ArticleModel:
 
     def __init__(self, weights: dict[str, float], pairs: np.ndarray):
         self.weights, self.pairs = weights, pairs
+        self.marks = {f.removeprefix("in ") for f in weights if f.startswith("in ")}
 
     def labels(self, blocks: list[Block]) -> list[int]:
         """The most likely labels of a page's blocks."""
@@ -57,7 +58,7 @@ class ArticleModel:
 
     def main_text(self, page: str | None) -> str:
         """Blocks of the article, joined by spaces."""
-        blocks = leaf_blocks(page)
+        blocks = leaf_blocks(page, self.marks)
         return " ".join(b.text for b, keep in zip(blocks, self.labels(blocks)) if keep)
 
 
