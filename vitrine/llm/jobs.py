@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (
     decontamination,
+    filter_audit,
     html_extraction,
+    lexical_search,
     license_scan,
+    mixing,
     packing,
     quality_rules,
     secret_scan,
@@ -134,3 +137,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         failed.alias("base_failed"),
         F.col("broken_rule").isNull().alias("kept"),
     )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources by weight."""
+    mixed = mixing.plan_mix(read(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "passage")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order in which they may run."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
