@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs.common import accepted, accepted_articles, article_sales, inputs
-from vitrine.operators.cleanse import accepted_purchases
-from vitrine.plans import approx, assortment, customers, products, slices
+from vitrine.operators.cleanse import accepted_purchases, accepted_rows
+from vitrine.plans import (
+    approx,
+    assortment,
+    buyer_periods,
+    customers,
+    prices,
+    products,
+    repairs,
+    returning,
+    slices,
+    trend_breaks,
+    weighted_sample,
+)
+from vitrine.workspace import run_dir
 
 
 def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +173,55 @@ def article_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product types bought together in one basket, in sets of any size, and how strongly."""
     return assortment.product_type_rules(accepted_articles(spark, data_dir))
+
+
+def repurchase_scores(
+    spark: SparkSession, data_dir: str, cutoff: dt.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Every buyer's probability of buying again within 90 days of ``cutoff``, and whether they did.
+
+    How well the scores rank the buyers, and their mean, are kept under ``quality`` beside them.
+    """
+    out_dir = out_dir or run_dir(spark, "repurchase")
+    returning.repurchase_scores(accepted(spark, data_dir), cutoff).write.parquet(f"{out_dir}/scores")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    returning.score_quality(scores).write.parquet(f"{out_dir}/quality")
+    return scores
+
+
+def time_to_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon buyers return after their first, second and later visits."""
+    return returning.time_to_next_purchase(accepted(spark, data_dir))
+
+
+def buyers_any_period(
+    spark: SparkSession, data_dir: str, days: Sequence[int] = buyer_periods.PERIOD_DAYS, out_dir: str | None = None
+) -> DataFrame:
+    """Distinct buyers of the last 7, 28 and 365 days on every date: all, per channel and per product group.
+
+    The summary that answers any other period is written to ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "buyer-summary")
+    return buyer_periods.buyers_any_period(buyer_periods.summarise_buyers(accepted_articles(spark, data_dir), out_dir), days)
+
+
+def price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of dates in which each article sold at one price, with their sales."""
+    return prices.price_episodes(accepted(spark, data_dir))
+
+
+def sales_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks in which a product group's sales kept one level against the year before."""
+    return trend_breaks.sales_trend_breaks(accepted_articles(spark, data_dir))
+
+
+def suggest_customer_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered customers whose id is at most one character away from a purchase's unknown id."""
+    i = inputs(spark, data_dir)
+    return repairs.suggest_customer_repairs(i.purchases, i.customers)
+
+
+def fixed_size_sales_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 42) -> DataFrame:
+    """``size`` purchases per month that estimate the sales of any selection, with error bars."""
+    i = inputs(spark, data_dir)
+    return weighted_sample.fixed_size_sales_sample(accepted_rows(i.purchases, i.articles, i.customers), size, seed)

@@ -8,6 +8,8 @@ back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from vitrine.jobs.common import inputs
 from vitrine.operators import dimensions
 from vitrine.operators.quality import refuse_orphans
 from vitrine.operators.subset import subset_by_dates, subset_trailing, trailing_window
-from vitrine.plans import exports, fact_store, increments, warehouse
+from vitrine.plans import exports, fact_layout, fact_store, increments, versions, warehouse
 from vitrine.plans.staging import stage_subset
 from vitrine.plans.star import build_star as build
 from vitrine.plans.star import constraint_report
@@ -225,3 +227,28 @@ def star_constraint_report(spark: SparkSession, data_dir: str, out_dir: str | No
     star = build(i.purchases, i.articles, i.customers)
     staged = warehouse.stage_star(star, out_dir or run_dir(spark, "star-check"))
     return constraint_report(staged)
+
+
+def publish_star_versions(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[dt.datetime] = versions.CUTOFFS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the star as it was at each cutoff and as it is now; returns each version's facts per month."""
+    root = out_dir or run_dir(spark, "star-versions")
+    i = inputs(spark, data_dir)
+    numbers = versions.publish_star_versions(i.purchases, i.articles, i.customers, root, cutoffs)
+    parts = [
+        versions.monthly_facts(versions.open_star(spark, root, n)).select(F.lit(n).alias("version"), "*") for n in numbers
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def facts_by_article_and_customer(
+    spark: SparkSession, data_dir: str, files: int = fact_layout.FILES, out_dir: str | None = None
+) -> DataFrame:
+    """Write the facts so that lookups by article or customer open few files; returns each file's bounds."""
+    i = inputs(spark, data_dir)
+    root = out_dir or run_dir(spark, "fact-layout")
+    return fact_layout.write_fact_layout(i.purchases, i.articles, i.customers, root, files).drop("file_name")

@@ -79,12 +79,17 @@ def _typed(rows: DataFrame) -> DataFrame:
     )
 
 
-def accepted_purchases(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
-    """The purchase rows that become facts, keyed by business ids."""
+def accepted_rows(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
+    """The purchase rows that become facts, with the log's own columns."""
     rows = complete_rows(purchases)
     rows = rows.join(articles.select("article_id"), "article_id", "left_semi")
     rows = rows.join(customers.select("customer_id"), "customer_id", "left_semi")
-    return _typed(rows)
+    return rows.select(*purchases.columns)
+
+
+def accepted_purchases(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
+    """The purchase rows that become facts, keyed by business ids."""
+    return _typed(accepted_rows(purchases, articles, customers))
 
 
 def article_sales(purchases: DataFrame, articles: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
@@ -119,6 +124,23 @@ def accepted_with_articles(
     return rows.join(article_attributes(articles), "article_id", "inner")
 
 
+def rejection_reason(article: str, customer: str) -> F.Column:
+    """The first check that a purchase row fails, null if it is accepted.
+
+    ``article`` and ``customer`` name columns that are null where the row's id is unknown.
+    """
+    return (
+        F.when(F.col("t_dat").isNull(), "missing_date")
+        .when(is_missing("price"), "missing_price")
+        .when(F.col(customer).isNull(), "unknown_customer")
+        .when(F.col(article).isNull(), "unknown_article")
+        .when(
+            F.col("sales_channel_id").isNull() | ~F.col("sales_channel_id").isin(STORE, ONLINE),
+            "unknown_channel",
+        )
+    )
+
+
 def classify_purchases(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
     """Every purchase row with ``reason``: null when accepted, else the first failed check."""
     known_articles = articles.select("article_id").distinct().withColumn("_known_article", F.lit(True))
@@ -131,16 +153,7 @@ def classify_purchases(purchases: DataFrame, articles: DataFrame, customers: Dat
     rows = purchases.join(known_articles, "article_id", "left").join(
         known_customers, "customer_id", "left"
     )
-    reason = (
-        F.when(F.col("t_dat").isNull(), "missing_date")
-        .when(is_missing("price"), "missing_price")
-        .when(F.col("_known_customer").isNull(), "unknown_customer")
-        .when(F.col("_known_article").isNull(), "unknown_article")
-        .when(
-            F.col("sales_channel_id").isNull() | ~F.col("sales_channel_id").isin(STORE, ONLINE),
-            "unknown_channel",
-        )
-    )
+    reason = rejection_reason("_known_article", "_known_customer")
     return rows.withColumn("reason", reason).drop("_known_article", "_known_customer")
 
 

@@ -142,15 +142,13 @@ def sample_by_month(purchases: DataFrame, frac: float, seed: int = 42) -> DataFr
     return with_month(purchases.where(F.rand(seed) < F.lit(float(frac))))
 
 
-def portable_sample(purchases: DataFrame, frac: float, seed: int = 42) -> DataFrame:
-    """Seeded sample that any engine and any partitioning reproduce exactly.
+def number_copies(purchases: DataFrame) -> DataFrame:
+    """The log's six columns with ``_occurrence``: 1, 2, ... among identical rows.
 
-    Identical rows are drawn independently through their occurrence number.
     Copies are first counted per distinct row (map-side combined), then their
-    occurrence numbers are generated in chunks spread over tasks, so a group
-    of copies is never processed by one task alone.
+    numbers are generated in chunks spread over tasks, so a group of copies is
+    never processed by one task alone.
     """
-    _check_fraction(frac)
     cols = list(PURCHASE_COLUMNS)
     counts = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     chunk = F.lit(OCCURRENCE_CHUNK)
@@ -159,9 +157,18 @@ def portable_sample(purchases: DataFrame, frac: float, seed: int = 42) -> DataFr
     ).repartition(*cols, "_c")
     first = F.col("_c") * chunk + 1
     last = F.least(F.col("_n"), (F.col("_c") + 1) * chunk)
-    rows = chunks.select(*cols, F.explode(F.sequence(first, last)).alias("_occurrence"))
+    return chunks.select(*cols, F.explode(F.sequence(first, last)).alias("_occurrence"))
+
+
+def portable_sample(purchases: DataFrame, frac: float, seed: int = 42) -> DataFrame:
+    """Seeded sample that any engine and any partitioning reproduce exactly.
+
+    Identical rows are drawn independently through their occurrence number.
+    """
+    _check_fraction(frac)
+    rows = number_copies(purchases)
     kept = rows.where(keep_below(purchase_sample_key(seed, "_occurrence"), float(frac)))
-    return with_month(kept.select(*cols))
+    return with_month(kept.drop("_occurrence"))
 
 
 def portable_sample_sql(frac: float, seed: int = 42) -> str:
