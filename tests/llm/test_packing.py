@@ -40,6 +40,22 @@ def test_ids_are_those_of_the_whole_tokenizer(tokenizer):
         assert by_words.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_random_characters(tokenizer):
+    rng = random.Random(1)
+    parts = [*"aAbé É×÷ßÿÀ'’.,;!019 \t\n½–—ñ́日本🙂İΣﬁ\x01\x00\x1c\xa0\x85µªº", "the", "of", "'s", "'LL", "<|", "|>", "ing"]
+    by_words = packing.WordTokenizer(tokenizer.to_str())
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(14)))
+        assert by_words.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_many_empty_texts_share_sequences(spark):
+    pieces = packing.pack(spark.range(20_000).selectExpr("id AS doc_id", "'' AS text").coalesce(1), PATH, with_ids=False)
+    lengths = [r["sum(length)"] for r in pieces.groupBy("sequence_id").sum("length").collect()]
+    # Pools close by their number of pieces, so each may leave a sequence partly empty.
+    assert sum(lengths) == 20_000 and len(lengths) <= 12
+
+
 def test_every_token_lies_in_one_piece(spark, tokenizer):
     rng = random.Random(2)
     texts = [None, *ODD_TEXTS, "word " * 2047, "word " * 4095, "ab cd " * 9000]

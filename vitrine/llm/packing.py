@@ -17,8 +17,6 @@ Partitions of the input are packed on their own, so nothing is shuffled.
 from __future__ import annotations
 
 import heapq
-import re
-import struct
 import sys
 import types
 import zlib
@@ -29,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from vitrine.llm.tables import column
@@ -40,54 +39,97 @@ END_ID = 1
 POOL_WINDOWS = 256
 CRUMB_SHARE = 0.05
 CRUMB_TOKENS = 32
-#: Words whose ids a worker process remembers at most; beyond it starts over.
-CACHED_WORDS = 700_000
+#: Pieces in a pool at most; differencing holds a row of windows for each.
+POOL_PIECES = 8192
+#: Looked-up words whose ids a worker process remembers at most; beyond it starts over.
+CACHED_WORDS = 100_000
 
 _PIECE = "sequence_id long, offset long, start long, length long, doc_tokens long, ids_crc32 long"
 
 
-#: Lower-case words of ASCII and Latin-1 letters, in UTF-8.
-_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
-#: Places between an ASCII letter or digit and punctuation other than an apostrophe.
-_BEFORE_MARK = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])")
+#: What a byte is part of: white space, a letter, a digit, punctuation, or anything else.
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_KINDS = bytes(
+    _SPACE if b in b" \t\n\v\f\r"
+    else _OTHER if not 32 < b < 127 or b == 39
+    else _DIGIT if chr(b).isdigit() else _LETTER if chr(b).isalpha() else _MARK
+    for b in range(256)
+)
 #: Byte-level vocabularies write bytes without a visible Latin-1 character as characters from 256 on.
-_SHOWN = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
+_HIDDEN = dict(zip(range(256, 324), [*range(33), *range(127, 161), 173]))
+#: All white space as spaces.
+_BLANKS = bytes(32 if b in b"\t\n\v\f\r" else b for b in range(256))
+#: Stands for a word that is looked up by itself; no plain word holds this byte.
+_LOOKED_UP = b"\x01"
 
 
 class WordTokenizer:
     """Ids of whole texts from a lower-casing byte-level tokenizer that drops white space.
 
-    Such a tokenizer treats each white-space separated word on its own, so the ids
-    of a word are found once and remembered.  It also parts letters and digits from
-    the punctuation behind them.  Plain words go to its merge table directly, all
-    others through the whole tokenizer.
+    Such a tokenizer merges runs of letters, runs of punctuation and single digits each on
+    their own and marks their ends.  Texts are therefore split at these places by
+    spaces, which serve as the marks, and all of a text's merges are done in one native
+    call.  Words with an apostrophe or with characters beyond Latin-1 letters go through the
+    whole tokenizer, and the latest of them are remembered.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, word: bytes) -> bytes:
-        if _PLAIN.fullmatch(word):
-            ids = [t.id for t in self._model.tokenize(word.decode("latin-1").translate(_SHOWN))]
-        else:
+        suffix = self._tokenizer.model.end_of_word_suffix
+        # Ids ascend in the order of the merges, so they serve as ranks.
+        ranks = {
+            token.removesuffix(suffix).translate(_HIDDEN).encode("latin-1") + b" " * token.endswith(suffix): rank
+            for token, rank in self._tokenizer.get_vocab(with_added_tokens=False).items()
+        }
+        self._merges = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._mark = ranks[_LOOKED_UP + b" "]
+        self._known: dict[bytes, np.ndarray] = {}
+
+    def _look_up(self, word: bytes) -> np.ndarray:
+        """Ids of one word from the whole tokenizer."""
+        if word not in self._known:
+            if len(self._known) >= CACHED_WORDS:
+                self._known.clear()
             ids = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+            self._known[word] = np.array(ids, "<u4")
+        return self._known[word]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as unsigned 32-bit numbers."""
         raw = text.encode("utf-8", "replace")
-        if b"<|" not in raw:  # a special token is matched as it is written
-            raw = _BEFORE_MARK.sub(b" ", raw.lower())
-        words, known = raw.split(), self._known
-        if len(known) > CACHED_WORDS:  # those learned last are the rarest
-            for _ in range(CACHED_WORDS // 2):
-                known.popitem()
-        for word in words:
-            if word not in known:
-                known[word] = self._ids(word)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        if b"<|" in raw:  # a special token is matched as it is written
+            return np.concatenate([np.zeros(0, "<u4"), *map(self._look_up, raw.split())])
+        raw = b" " + raw.lower() + b" "
+        chars, kinds = np.frombuffer(raw, np.uint8).copy(), np.frombuffer(raw.translate(_KINDS), np.uint8).copy()
+        if not raw.isascii():
+            # The Latin-1 letters, capitals made small; 0x97 and 0xB7 are signs.
+            second = np.flatnonzero(chars[:-1] == 0xC3) + 1
+            second = second[(chars[second] & 0xDF) != 0x97]
+            chars[second[chars[second] < 0x9F]] += 32
+            kinds[second] = kinds[second - 1] = _LETTER
+        others = np.flatnonzero(kinds == _OTHER)
+        looked_up = []
+        if len(others):
+            spaces = np.flatnonzero(kinds == _SPACE)
+            after = np.unique(np.searchsorted(spaces, others))
+            starts, ends = spaces[after - 1] + 1, spaces[after]
+            lowered = chars.tobytes()
+            looked_up = [self._look_up(lowered[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+            # Of each such word one byte is left.
+            depth = np.zeros(len(chars) + 1, np.int8)
+            depth[starts + 1] += 1
+            depth[ends] -= 1
+            kept = np.cumsum(depth[:-1], dtype=np.int8) == 0
+            chars[starts], kinds[starts] = _LOOKED_UP[0], _SPACE
+            chars, kinds = chars[kept], kinds[kept]
+        parted = (kinds[:-1] != kinds[1:]) | (kinds[1:] == _DIGIT)
+        parts = np.flatnonzero(parted & (kinds[:-1] != _SPACE) & (kinds[1:] != _SPACE)) + 1
+        plain = np.insert(chars, parts, 32).tobytes().translate(_BLANKS).decode()
+        ids = np.array(self._merges.encode_ordinary(plain), "<u4")
+        if looked_up:
+            between = np.split(ids, np.flatnonzero(ids == self._mark))
+            ids = np.concatenate([between[0], *(x for own, rest in zip(looked_up, between[1:], strict=True) for x in (own, rest[1:]))])
+        return ids
 
 
 def _tokenizer_of_worker(definition: str) -> WordTokenizer:
@@ -220,7 +262,7 @@ def pack(
                 else:
                     del ids[number]
                 number += 1
-                if held >= POOL_WINDOWS * capacity:
+                if held >= POOL_WINDOWS * capacity or len(pool) >= POOL_PIECES:
                     yield rows(pack_pool(pool, capacity))
                     pool, held, ids = [], 0, {}
         if pool:
