@@ -103,3 +103,26 @@ def test_database_export_round_trip(spark, scratch):
     # Appending into the existing tables adds a second copy of every row.
     exports.export_star(staged, url, mode="append")
     assert dict(exports.database_counts(spark, url).collect())["f_transactions"] == 18
+
+
+def test_a_second_export_never_leaves_facts_without_dimensions(spark, scratch, monkeypatch):
+    p, a, c = fx.inputs(spark)
+    url, seen = jdbc.local_derby_url(), []
+    write = jdbc.write_table
+
+    def write_and_look(df, url, table, *args, **kwargs):
+        write(df, url, table, *args, **kwargs)
+        known = jdbc.read_table(spark, url, "d_article") if "d_article" in written else None
+        written.add(table)
+        if known is not None:
+            facts = jdbc.read_table(spark, url, "f_transactions")
+            seen.append(facts.join(known, "articlekey", "left_anti").count())
+
+    written: set = set()
+    monkeypatch.setattr(jdbc, "write_table", write_and_look)
+    exports.export_star(warehouse.stage_star(build_star(p, a, c), f"{scratch}/all"), url)
+    # Without articles 101 and 104 the others get smaller keys, and old facts would point nowhere.
+    fewer = a.where("article_id IN (102, 103)")
+    exports.export_star(warehouse.stage_star(build_star(p, fewer, c), f"{scratch}/fewer"), url)
+    assert len(seen) > 5 and not any(seen)
+    assert exports.read_facts(spark, url).count() == 4

@@ -138,3 +138,11 @@ def test_text_ids_keep_every_digit_and_nan_ages_are_unknown(spark):
     assert [r.article_id for r in got] == [9007199254740993, 25] and [r.more for r in got] == ["x", "y"]
     ages = spark.createDataFrame([(float("nan"),), (None,), (25.0,)], "age double").select(whole_number("age"))
     assert [r[0] for r in ages.collect()] == [None, None, 25]
+
+
+def test_categories_rank_by_prices_with_many_decimals(spark):
+    # Made-up prices that differ in the sixth decimal and beyond.
+    rows = [("2020-01-01", "c1", 101, 1.000001, 1), ("2020-01-01", "c1", 102, 1.000002, 1), ("2020-01-01", "c1", 103, 1.0000021, 1)]
+    sales = cleanse.article_sales(fx.purchases(spark, rows), fx.articles(spark), fx.customers(spark))
+    top = {r["rank"]: r["label"] for r in products.top_categories(sales).collect() if r["attribute"] == "product_group_name"}
+    assert top == {1: "Accessories", 2: "Bottoms", 3: "Tops"}

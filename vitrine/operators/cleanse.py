@@ -95,15 +95,16 @@ def accepted_purchases(purchases: DataFrame, articles: DataFrame, customers: Dat
 def article_sales(purchases: DataFrame, articles: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
     """Accepted purchases summed per article and ``by``, with the article's warehouse attributes.
 
-    ``price`` is the sum of prices, ``exact`` the same in whole ten-thousandths, which
-    doesn't depend on the order of the rows, and ``units`` the number of rows.  Summing
+    ``price`` is the sum of prices, ``exact`` the same as a decimal, which doesn't depend
+    on the order of the rows (prices of 10^12 and more are left out of it; Spark skips it
+    where it isn't used), and ``units`` the number of rows.  Summing
     comes before the join, so no purchase row is shuffled by its article; the join
     drops unknown articles.  An article id whose kept columns disagree fails the job.
     """
     rows = _typed(complete_rows(purchases).join(customers.select("customer_id"), "customer_id", "left_semi"))
     sums = rows.groupBy("article_id", *by).agg(
         F.sum("price").alias("price"),
-        F.sum(F.round(F.col("price") * 10_000).cast("long")).alias("exact"),
+        F.sum(F.col("price").try_cast("decimal(28,16)")).alias("exact"),
         F.count(F.lit(1)).alias("units"),
     )
     return sums.join(article_attributes(articles), "article_id", "inner")
