@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from itertools import product
 
+import numpy as np
 import pytest
 
 from vitrine.llm import html_extraction, url_filter
@@ -108,3 +111,49 @@ def test_blocks_of_broken_pages():
     assert leaf_blocks("<script>x</scrip") == leaf_blocks("<!-- x") == leaf_blocks(None) == []
     deep = leaf_blocks("<div>x" * 3000)
     assert len(deep) == 3000
+
+
+_MENU = "<nav><ul><li><a href=/>Home</a></li><li><a href=/a>About us</a></li></ul></nav>"
+_STORY = "<h1>On the road again</h1><p>We left early and drove along the coast.</p><p>The sea was calm all day long.</p>"
+_STORY_TEXT = "On the road again We left early and drove along the coast. The sea was calm all day long."
+_FOOTER = "<footer><p>© 2024 Site. All rights reserved.</p></footer>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<html><head><title>t</title><meta charset=utf-8>{_STORY}", _STORY_TEXT),
+        ("<head><title>t</title>First words of a page<p>and a second block of it.", "First words of a page and a second block of it."),
+        (
+            f"<body>{_MENU}<article><h1>Pancakes</h1><p>A simple recipe for all.</p><ul><li>2 eggs</li><li>200 g flour</li></ul></article>{_FOOTER}",
+            "Pancakes A simple recipe for all. 2 eggs 200 g flour",
+        ),
+        (f'{_MENU}<article class="post-1 hentry tag-social category-search">{_STORY}</article>{_FOOTER}', _STORY_TEXT),
+        (f"{_MENU}<div>{_STORY}</div>{_FOOTER}", _STORY_TEXT),
+        (f'{_MENU}<div>{_STORY.replace("<p>The", "<div class=related><p>Read more of our stories.</p></div><p>The")}</div>', _STORY_TEXT),
+    ],
+)
+def test_common_layouts_keep_the_whole_article(page, text):
+    assert html_extraction.default_model().main_text(page) == text
+
+
+def test_labels_are_the_best_of_all(spark):
+    rng = random.Random(3)
+    blocks = leaf_blocks(_MENU + _STORY + _FOOTER)[:7]
+    features = sorted({f for b in blocks for f in html_extraction.block_features(b)})
+    for _ in range(50):
+        pairs = np.array([[rng.gauss(0, 2) for _ in range(2)] for _ in range(2)])
+        model = html_extraction.ArticleModel({f: rng.gauss(0, 1) for f in features}, pairs)
+        own = [sum(model.weights[f] for f in html_extraction.block_features(b)) for b in blocks]
+
+        def score(labels):
+            return sum(w for w, label in zip(own, labels) if label) + sum(pairs[a, b] for a, b in zip(labels, labels[1:]))
+
+        assert model.labels(blocks) == list(max(product((0, 1), repeat=len(blocks)), key=score))
+
+
+def test_unclosed_tags_cost_no_more_than_others():
+    start = time.process_time()
+    assert len(leaf_blocks("<b><i>x<p>y" * 40_000)) == 40_001
+    leaf_blocks("<b><div>" + "<i>" * 40_000 + "</b>" * 40_000)
+    assert time.process_time() - start < 20  # comparing all pairs would take minutes

@@ -1,15 +1,16 @@
 """Split web pages into leaf blocks: runs of text between block-level tags.
 
 Unclosed and misnested tags are read as browsers do in the cases that matter for
-text: a new block closes an open paragraph, an end tag closes what is open inside
-its element, and an end tag without a start is ignored.
+text: a new block closes an open paragraph, text and page elements end an unclosed head,
+an end tag closes what is open inside its element, and an end tag without a start is
+ignored.  Time grows in proportion to the page, however its tags are nested.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ HIDDEN = frozenset("head script style noscript template svg math iframe object t
 #: Elements whose content is not parsed for tags.
 _RAW = frozenset("script style textarea title iframe noscript".split())
 
+#: Elements that may stand in a page's head.
+_IN_HEAD = frozenset("title meta link style script base noscript template".split())
+
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</[^a-zA-Z][^>]*(?:>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)""",
@@ -32,6 +36,8 @@ _TAG = re.compile(
 )
 _NAME = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
+#: Classes that tell an article's topic, author or state, as blogs write them, not its role on the page.
+_TOPIC = re.compile(r"(?<!\S)(?:tag|category|cat|topic|author|format|status|type)-\S*")
 
 
 class Block(NamedTuple):
@@ -59,7 +65,8 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
     open_tags: list[str] = []
     texts: list[str] = []
     linked, links, hidden = 0, 0, 0
-    counts: Counter = Counter()
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in open_tags each tag is
+    outer: list[int] = []  # where those are that aren't inline
     ancestors: list[tuple[str, ...]] = []  # marks of the open tags that aren't inline
     inside: Counter = Counter()  # how many ancestors have each mark
 
@@ -78,8 +85,9 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
         for tag in open_tags[at:]:
             links -= tag == "a"
             hidden -= tag in HIDDEN
-            counts[tag] -= 1
+            places[tag].pop()
             if tag not in INLINE:
+                outer.pop()
                 for mark in ancestors.pop():
                     if inside[mark] > 1:
                         inside[mark] -= 1
@@ -89,6 +97,8 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
 
     def add(raw: str) -> None:
         nonlocal linked
+        if raw and hidden and open_tags[-1] == "head" and not raw.isspace():
+            close(len(open_tags) - 1)
         if raw and not hidden:
             text = html.unescape(raw)
             texts.append(text)
@@ -110,13 +120,12 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
         if tag not in INLINE:
             end_block()
         if m[1]:
-            for i in range(len(open_tags) - 1, -1, -1) if counts[tag] else ():
-                if open_tags[i] == tag:
-                    close(i)
-                    break
-                if tag in INLINE and open_tags[i] not in INLINE:
-                    break
+            # An inline tag only ends within its block.
+            if places[tag] and (tag not in INLINE or not outer or places[tag][-1] > outer[-1]):
+                close(places[tag][-1])
             continue
+        if places["head"] and tag not in _IN_HEAD:
+            close(places["head"][-1])
         if tag in VOID:
             continue
         if tag in _RAW:
@@ -124,21 +133,18 @@ def leaf_blocks(page: str | None, known: Container[str] | None = None) -> list[B
             at = end.start() if end else len(page)
         if tag == "body":
             close(0)  # a body ends an unclosed head
-        elif tag not in INLINE:
-            for i in range(len(open_tags) - 1, -1, -1):
-                inner = open_tags[i]
-                if inner == "p" or inner == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                    close(i)
-                    break
-                if inner not in INLINE:
-                    break
+        elif tag not in INLINE and outer:
+            inner = open_tags[outer[-1]]
+            if inner == "p" or inner == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                close(outer[-1])
+        places[tag].append(len(open_tags))
         open_tags.append(tag)
         if tag not in INLINE:
+            outer.append(places[tag][-1])
             names = " ".join(x or y or z for x, y, z in _NAME.findall(m[3])).lower()
-            ancestors.append((tag, *_TOKEN.findall(names)))
+            ancestors.append((tag, *_TOKEN.findall(_TOPIC.sub("", names))))
             inside.update(mark for mark in ancestors[-1] if known is None or mark in known)
         links += tag == "a"
         hidden += tag in HIDDEN
-        counts[tag] += 1
     end_block()
     return blocks

@@ -62,7 +62,7 @@ class ArticleModel:
         return " ".join(b.text for b, keep in zip(blocks, self.labels(blocks)) if keep)
 
 
-def train(pages: list[tuple[str, dict[str, bool]]], steps: int = 120, pull: float = 0.00005) -> ArticleModel:
+def train(pages: list[tuple[str, dict[str, bool]]], steps: int = 120, pull: float = 0.00001) -> ArticleModel:
     """Fit the field by gradient ascent on the labels' likelihood.
 
     Each page comes with the texts of its blocks and whether they belong to the article.
@@ -116,7 +116,9 @@ def extract_articles(
 ) -> DataFrame:
     """All rows with the article's text instead of the page's source.
 
-    Null and empty pages, and pages without an article, get an empty text.
+    Null and empty pages, and pages without an article, get an empty text.  A page is read
+    whole, in time proportional to its length; repeated rows each get their text.  A column
+    that is already named ``text_col`` is replaced.
     """
     model = model or default_model()
 

@@ -21,6 +21,10 @@ _ARTICLES = (
     ('<div class="post entry-content">', "</div>"),
     ('<div id="article-body">', "</div>"),
     ('<section class="story text">', "</section>"),
+    ("<div>", "</div>"),
+    ("<div><div>", "</div></div>"),
+    ("<section>", "</section>"),
+    ('<div class="row"><div class="column">', "</div></div>"),
 )
 
 #: Classes or ids of page parts that are no article, by kind, and tags that have that meaning themselves.
@@ -70,12 +74,22 @@ class _Page:
             body += f"<{inner}>" + (f'<a href="/x">{text}</a>' if rng.random() < linked else text) + f"</{inner}><hr>"
         return f"<{tag}{name}>{body}</{tag}>"
 
+    def items(self) -> str:
+        """A list within an article, such as a recipe's."""
+        tag = self.rng.choice(("ul", "ol", "dl"))
+        inner, most = "dd" if tag == "dl" else "li", self.rng.choice((3, 12, 40))
+        rows = [f"<{inner}>{self.text(most, True)}</{inner}>" for _ in range(self.rng.randint(2, 7))]
+        return f"<{tag}>{''.join(rows)}</{tag}>"
+
     def article(self) -> str:
         rng = self.rng
         start, end = rng.choice(_ARTICLES)
         title = f"<h1>{self.text(12, True)}</h1>"
         body = f"<header>{title}</header>" if rng.random() < 0.2 else title
         for _ in range(rng.randint(1, 14)):
+            if rng.random() < 0.1:
+                body += self.items()
+                continue
             tag = rng.choices(("p", "h2", "li", "blockquote", "pre", "td", "div"), (20, 2, 2, 1, 1, 1, 2))[0]
             text = self.text(rng.choice((2, 12, 60, 120)), True)
             if tag == "p" and rng.random() < 0.2:
