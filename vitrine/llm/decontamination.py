@@ -28,6 +28,10 @@ MIN_SCORE = 0.5
 #: Words copied in a row that count as a leak however long their item is; an edited passage
 #: counts if it scores as much.
 PASSAGE_WORDS = 13
+#: Words that an alignment must match at least, or the whole item if it is shorter.
+LEAST_WORDS = 8
+#: Items of fewer words are ordinary phrases and can't be told from other text.
+SHORTEST_ITEM = 5
 #: Characters of items that go to the workers at once.
 BLOCK_CHARS = 20_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -82,9 +86,8 @@ class Items:
         self.numbers = numbers
         self.places: dict[tuple, list[tuple[int, int]]] = {}
         for item, own in enumerate(self.words):
-            for at, gram in enumerate(_grams(own, size)):
+            for at, gram in enumerate(_grams(own, size) if len(own) >= SHORTEST_ITEM else ()):
                 self.places.setdefault(gram, []).append((item, at))
-        #: Items shorter than a seed have seeds of their own length.
         self.sizes = sorted({len(g) for g in self.places})
 
     def hits(self, words: list[str]) -> Iterator[tuple[int, tuple]]:
@@ -107,7 +110,7 @@ class Items:
         out = []
         for item, own in spans.items():
             best, length = (0, 0, 0), len(self.words[item])
-            needed = MATCH * min(least * length, passage_words)
+            needed = MATCH * min(max(least * length, min(length, LEAST_WORDS)), passage_words)
             own.sort()
             merged = [own[0]]
             for low, high in own[1:]:
@@ -162,7 +165,8 @@ def find_leaks(
     """One row (doc id, item_id, score, first_word, end_word) for each item that a document repeats.
 
     A document repeats an item if their alignment reaches the share ``least`` of the
-    item's best score, or the score of ``passage_words`` words copied in a row.
+    item's best score, or the score of ``passage_words`` words copied in a row.  Of short
+    items eight words must match, or all of them; items of under five words match nothing.
     Documents that repeat none are absent.  ``score`` is 1 for a whole copy.  Null
     and empty texts and items match nothing; of repeated items one counts, repeated
     documents each get their rows.
