@@ -30,14 +30,22 @@ NOTICES = (
     Notice("mit", "under the mit license", True),
     Notice("apache-2", "apache license version 2", True),
     Notice("cc-by-nc", "cc by nc", True),
-    Notice("mit", "permission is hereby granted free of charge"),
+    Notice("mit", "the above copyright notice and this permission notice shall be included in all copies"),
     Notice("gpl", "gnu general public license"),
     Notice("lgpl", "gnu lesser general public license"),
     Notice("agpl", "gnu affero general public license"),
     Notice("mpl", "mozilla public license"),
     Notice("bsd", "redistribution and use in source and binary forms"),
     Notice("cc-by-sa", "cc by sa"),
-    Notice("cc-by", "creative commons attribution"),
+    Notice("cc-by-nc", "creative commons attribution noncommercial"),
+    Notice("cc-by-nc", "creative commons attribution non commercial"),
+    Notice("cc-by-sa", "creative commons attribution sharealike"),
+    Notice("cc-by-sa", "creative commons attribution share alike"),
+    Notice("cc-by-nd", "creative commons attribution noderivatives"),
+    Notice("cc-by-nd", "creative commons attribution noderivs"),
+    Notice("cc-by", "creative commons attribution license"),
+    Notice("cc-by", "creative commons attribution licence"),
+    *(Notice("cc-by", f"creative commons attribution {version}") for version in (1, 2, 3, 4)),
     Notice("all-rights-reserved", "all rights reserved"),
 )
 _NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -67,7 +75,8 @@ def scan_licenses(
 
     ``places`` lists (label, base, start) of every key phrase, starts counted in words
     from 0.  ``near`` is the largest share of a phrase's rarity found in place, 1 for a
-    whole phrase and 0 where no two of its rare words meet.  Null texts are empty.
+    whole phrase and 0 where no two of its rare words meet.  Null texts are empty, and
+    texts of any length are searched whole.  A phrase needs two words that it holds once.
     """
     total, held = word_documents(docs.select(column(docs, text_col).alias("text")), notices)
 
@@ -75,6 +84,8 @@ def scan_licenses(
         return math.log((1 + total) / (1 + held.get(word, 0))) + 1
 
     phrases = [n.phrase.split() for n in notices]
+    if any(sum(own.count(w) == 1 for w in own) < 2 for own in phrases):
+        raise ValueError("a notice's phrase needs two words that it holds once")
     postings: list[dict[str, list[int]]] = [{}, {}]
     for number, own in enumerate(phrases):
         single = [i for i, w in enumerate(own) if own.count(w) == 1]

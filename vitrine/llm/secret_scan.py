@@ -45,7 +45,9 @@ RULES = (
     Rule(
         "private_key",
         ("private key-----",),
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+(?:-----END [A-Z ]*PRIVATE KEY-----)?",
+        # Encrypted keys begin with headers; in JSON and source code, line breaks are written out.
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+        r"(?:[A-Za-z0-9+/=\s]|\\[nr])*+(?:-----END [A-Z ]*PRIVATE KEY-----)?",
     ),
     Rule("github", ("ghp_", "gho_", "ghs_", "ghu_", "ghr_"), r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", ("xox",), r"xox[abprs]-[A-Za-z0-9-]{10,}"),
