@@ -8,6 +8,8 @@ import pytest
 
 import fixture_tables as fx
 from vitrine.operators.cleanse import accepted_rows
+from vitrine import versioning
+from vitrine.jobs.star import warehouse_refresh
 from vitrine.plans import fact_layout, versions, warehouse
 from vitrine.plans.star import StarValidationError, build_star
 from vitrine.sources.tables import load_inputs
@@ -42,12 +44,12 @@ def test_a_stopped_or_refused_publish_changes_nothing(spark, scratch, monkeypatc
     def stop(*args):
         raise InterruptedError
 
-    for module, step in ((warehouse, "validate_star"), (versions, "reveal")):
+    for module, step in ((warehouse, "validate_star"), (versioning, "reveal")):
         with monkeypatch.context() as patched:
             patched.setattr(module, step, stop)
             with pytest.raises(InterruptedError):
                 versions.publish_star(star, root)
-        assert versions.versions(spark, root) == [1]
+        assert versioning.versions(spark, root) == [1]
         assert len(_facts(versions.open_star(spark, root))) == 3
     broken = build_star(p, a, c)
     object.__setattr__(broken, "d_article", broken.d_article.limit(1))
@@ -95,3 +97,10 @@ def test_writing_again_replaces_the_layout(spark, scratch):
     assert fact_layout.find_facts(spark, root).count() == 6
     assert fact_layout.write_fact_layout(p.limit(0), a, c, root).count() == 0
     assert fact_layout.find_facts(spark, root).count() == 0
+
+
+def test_a_refreshed_warehouse_can_be_read_as_one_version(spark, small_dir, scratch):
+    root = f"{scratch}/warehouse"
+    counts = {r["table_name"]: r["row_count"] for r in warehouse_refresh(spark, small_dir, "versioned", root).collect()}
+    star = versions.open_star(spark, root)
+    assert {name: table.count() for name, table in star.tables().items()} == counts

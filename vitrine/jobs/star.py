@@ -151,15 +151,15 @@ def incremental_star_load(
 
 
 def warehouse_from_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Build the star of the last six months from ``purchases.csv``, ``articles.csv`` and ``customers.csv``.
 
     Each is a headed file or a folder of them.  The kept purchases, split by month, and
     their articles and customers are staged under ``subset``, the star's tables under
     ``star``, and the numbers of purchases read, kept and loaded under ``report``.
-    Returns the facts.  If no purchase value holds a line break, ``multi_line=False``
-    reads a large purchase file in splits.
+    Returns the facts.  A large purchase file is read in splits; pass ``multi_line=True`` if
+    purchase values may hold line breaks.
     """
     root = out_dir or run_dir(spark, "csv-warehouse")
     purchases, articles, customers = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.cleanse import complete_rows
 from vitrine.operators.dimensions import number_rows
-from vitrine.plans.versions import record_version, version_folder
+from vitrine.versioning import record_version, version_folder
 from vitrine.workspace import settle
 
 FILES = 64

@@ -1,16 +1,8 @@
-"""Versions of data sets that readers resolve once and that are never changed.
-
-A version is a folder of finished tables and a small record, ``versions/<number>``, that
-names it.  The record is written last and appears in one step, so readers see either all
-tables of a version or none.  A publish that stops before leaves its folder unnamed, and
-repeating it gives the version that it would have been.  Earlier folders stay readable.
-Publishes to one root must run one after another.
-"""
+"""The star as a series of versions: each publish is complete, and earlier ones stay readable."""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,43 +12,12 @@ from vitrine.operators.cleanse import ACCEPTED_ARTICLES_SQL_CTE
 from vitrine.operators.dimensions import article_dimension, customer_dimension, raise_on_dimension_conflicts
 from vitrine.plans.star import Star, key_purchases, star_of
 from vitrine.plans.warehouse import build_and_stage, read_star
-from vitrine.workspace import exists, reveal
+from vitrine.versioning import record_version, version_folder
 
 #: Landing times up to which the purchase log is published, before all of it is.
 CUTOFFS = (dt.datetime(2023, 7, 1), dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1))
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """The numbers of all published versions, ascending."""
-    records = f"{root}/versions"
-    if not exists(spark, records):
-        return []
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(records)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    return sorted(int(name) for f in found if (name := f.getPath().getName()).isdigit())
-
-
-def record_version(spark: SparkSession, root: str, folder: str) -> int:
-    """Publish a finished ``folder`` directly under ``root`` as the next version; returns its number."""
-    number = max(versions(spark, root), default=0) + 1
-    hidden = f"{root}/_building/{uuid.uuid4().hex}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hidden)
-    record = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
-    record.write(folder.rstrip("/").rsplit("/", 1)[-1].encode())
-    record.close()
-    reveal(spark, hidden, f"{root}/versions/{number:06d}")
-    return number
-
-
-def version_folder(spark: SparkSession, root: str, version: int | None = None) -> str:
-    """The folder of a version, by default the latest."""
-    known = versions(spark, root)
-    version = version or max(known, default=0)
-    if version not in known:
-        raise ValueError(f"{root} has no version {version or 'yet'}; published: {known}")
-    return f"{root}/{spark.read.text(f'{root}/versions/{version:06d}').first()[0]}"
-
-
 def publish_star(star: Star, root: str) -> int:
     """Write a star's tables, validate them and make them the next version."""
     folder, staged = build_and_stage(star, root)
