@@ -29,7 +29,7 @@ MIN_SCORE = 0.5
 #: counts if it scores as much.
 PASSAGE_WORDS = 13
 #: Words that an alignment must match at least, or the whole item if it is shorter.
-LEAST_WORDS = 8
+LEAST_WORDS = 7
 #: Items of fewer words are ordinary phrases and can't be told from other text.
 SHORTEST_ITEM = 5
 #: Characters of items that go to the workers at once.
@@ -166,7 +166,7 @@ def find_leaks(
 
     A document repeats an item if their alignment reaches the share ``least`` of the
     item's best score, or the score of ``passage_words`` words copied in a row.  Of short
-    items eight words must match, or all of them; items of under five words match nothing.
+    items seven words must match, or all of them; items of under five words match nothing.
     Documents that repeat none are absent.  ``score`` is 1 for a whole copy.  Null
     and empty texts and items match nothing; of repeated items one counts, repeated
     documents each get their rows.
