@@ -6,8 +6,7 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,16 +89,17 @@ def repurchase_scores(accepted: DataFrame, cutoff: dt.date | None = None) -> Dat
             return accepted.selectExpr("customer_id", "0.5D AS score", "false AS bought").limit(0)
         cutoff = latest - dt.timedelta(days=HORIZON)
     lessons = [cutoff - dt.timedelta(days=HORIZON * n) for n in range(1, LESSONS + 1)]
-    inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    known = inputs.transform(_histories(visits.where(F.col("purchase_date") <= cutoff), lessons))
-    known = known.select("features", F.col("bought").cast("double").alias("label"))
-    asked = inputs.transform(_histories(visits, [cutoff])).select("customer_id", "features", "bought")
+    known = _histories(visits.where(F.col("purchase_date") <= cutoff), lessons)
+    known = known.select(*FEATURES, F.col("bought").cast("double").alias("label"))
+    asked = _histories(visits, [cutoff])
     if known.isEmpty():
         return asked.select("customer_id", F.lit(0.5).alias("score"), "bought")
-    scaler = StandardScaler(inputCol="features", outputCol="scaled").fit(known)
-    model = LogisticRegression(featuresCol="scaled", regParam=1e-4).fit(scaler.transform(known))
-    scored = model.transform(scaler.transform(asked))
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("score"), "bought")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
+    model = LogisticRegression(regParam=1e-4).fit(vectors)
+    # The fitted weights as a plain expression; the model itself can't always be sent to executors.
+    weighed = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+    score = 1 / (1 + F.exp(-sum(weighed, F.lit(float(model.intercept)))))
+    return asked.select("customer_id", score.alias("score"), "bought")
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
