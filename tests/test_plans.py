@@ -77,8 +77,11 @@ def _unpartitioned_windows(plan: str) -> int:
 
 
 # Unpartitioned windows are allowed only over inputs bounded by construction:
-# calendar series (months of the year, ISO weeks, days of the span) or k ranked rows.
-BOUNDED_WINDOW_JOBS = {"seasonality_by_month", "seasonality_by_week", "rolling_28_day_sales", "top_postal_codes"}
+# calendar series (months of the year, ISO weeks, days of the span), counts per day and
+# visit number, or k ranked rows.
+BOUNDED_WINDOW_JOBS = {
+    "seasonality_by_month", "seasonality_by_week", "rolling_28_day_sales", "top_postal_codes", "time_to_next_purchase",
+}
 
 
 def test_unpartitioned_windows_only_over_bounded_series(spark, small_dir):
