@@ -16,8 +16,10 @@ from vitrine.plans import (
     customers,
     prices,
     products,
+    recommendations,
     repairs,
     returning,
+    segments,
     slices,
     trend_breaks,
     weighted_sample,
@@ -189,6 +191,26 @@ def repurchase_scores(
     return scores
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's segment, 1 to 5, by how recently, how often and for how much they buy."""
+    return segments.customer_segments(accepted(spark, data_dir))
+
+
+def article_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: dt.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Twelve articles for every customer as of ``cutoff``, and whether each was bought in the next 28 days.
+
+    The share of buyers that they reached is kept under ``reach``, beside that of the bestsellers.
+    """
+    out_dir = out_dir or run_dir(spark, "recommendations")
+    rows, register = accepted_articles(spark, data_dir), inputs(spark, data_dir).customers
+    recommendations.article_recommendations(rows, register, cutoff).write.parquet(f"{out_dir}/articles")
+    recommended = spark.read.parquet(f"{out_dir}/articles")
+    recommendations.recommendation_reach(recommended, rows, cutoff).write.parquet(f"{out_dir}/reach")
+    return recommended
+
+
 def time_to_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon buyers return after their first, second and later visits."""
     return returning.time_to_next_purchase(accepted(spark, data_dir))
