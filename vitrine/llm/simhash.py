@@ -219,20 +219,23 @@ def drop_near_duplicates(
     Of repeated rows with that id one stays.  A document without an id stays only
     if no document of its component has one.
     """
-    fp, key = free_name(docs, "fp"), free_name(docs, "rank")
-    marked = docs.withColumn(fp, _fingerprints(words)(column(docs, text_col)))
-    prints = settle(docs.select(column(docs, id_col).alias("id"), _fingerprints(words)(column(docs, text_col)).alias("fp")), "prints")
+    fp, key, place = (free_name(docs, name) for name in ("fp", "key", "place"))
+    # Written with their fingerprints, so that each is computed once and the search reads no text.
+    marked = settle(docs.withColumn(fp, _fingerprints(words)(column(docs, text_col))), "marked-documents")
+    own_id = column(docs, id_col)
+    prints = marked.select(own_id.alias("id"), F.col(fp).alias("fp"))
     kept = (
         _groups(prints, bits, shard_points)
         .groupBy("root")
         .agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "fp")).alias("kept"))
-        .select(F.col("kept.fp").alias("kept_fp"), F.col("kept.first_id").alias("kept_id"))
+        .select(F.struct(F.col("kept.fp").alias("fp"), F.col("kept.first_id").alias("id")).alias(key))
     )
-    own_id = column(docs, id_col)
-    first = Window.partitionBy(fp, own_id).orderBy(F.lit(0))
+    # Structs are equal where both ids are null, and as one column they let the window reuse the join's shuffle.
+    keyed = marked.withColumn(key, F.struct(F.col(fp).alias("fp"), own_id.alias("id")))
+    first = Window.partitionBy(key).orderBy(F.lit(0))
     return (
-        marked.join(kept, (F.col(fp) == F.col("kept_fp")) & own_id.eqNullSafe(F.col("kept_id")))
-        .withColumn(key, F.row_number().over(first))
-        .where(F.col(key) == 1)
+        keyed.join(kept, key, "left_semi")
+        .withColumn(place, F.row_number().over(first))
+        .where(F.col(place) == 1)
         .select(*(column(docs, c) for c in docs.columns))
     )
