@@ -153,12 +153,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """A grammar learned from at most ``sample`` labelled documents.
 
     ``labels`` has columns (id, toxic); rows with a null are ignored.  Without labelled
-    documents the grammar keeps the words and weights set beforehand.
+    documents the grammar keeps the words and weights set beforehand.  Where an id has several
+    documents, the weights are fitted to the average of their features.
     """
     own = labels.select(column(labels, id_col).alias("id"), F.col("toxic").cast("double").alias("toxic"))
     own = own.dropna().groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(sample)
     texts = docs.select(column(docs, id_col).alias("id"), column(docs, text_col).alias("text"))
-    rows = texts.join(F.broadcast(own), "id").select("text", "toxic")  # at most ``sample`` ids
+    rows = texts.join(F.broadcast(own), "id").select("id", "text", "toxic")  # at most ``sample`` ids
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -191,11 +192,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"found": [grammar.features(t) for t in batch["text"]], "toxic": batch["toxic"]})
+            found = [grammar.features(t) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "found": found, "toxic": batch["toxic"]})
 
-    seen = rows.mapInPandas(measure, "found array<double>, toxic double").toPandas()
+    id_type = rows.schema["id"].dataType.simpleString()
+    measured = rows.mapInPandas(measure, f"id {id_type}, found array<double>, toxic double")
+    averages = [F.avg(F.col("found")[n]).alias(f"feature_{n}") for n in range(len(grammar.weights))]
+    seen = measured.groupBy("id").agg(F.max("toxic").alias("toxic"), *averages).toPandas()  # a row for each id
     if len(seen):
-        grammar.fit(np.stack(seen["found"]), (seen["toxic"].to_numpy() > 0).astype(float))
+        grammar.fit(seen.filter(like="feature_").to_numpy(), (seen["toxic"].to_numpy() > 0).astype(float))
     return grammar
 
 
