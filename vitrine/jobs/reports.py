@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.jobs.common import accepted, accepted_articles, article_sales, inputs
 from vitrine.operators.cleanse import accepted_purchases, accepted_rows
@@ -204,7 +205,10 @@ def article_recommendations(
     The share of buyers that they reached is kept under ``reach``, beside that of the bestsellers.
     """
     out_dir = out_dir or run_dir(spark, "recommendations")
-    rows, register = accepted_articles(spark, data_dir), inputs(spark, data_dir).customers
+    register, articles = inputs(spark, data_dir).customers, inputs(spark, data_dir).articles
+    # The group only hints at taste, so an article listed under two of them takes the first.
+    groups = articles.groupBy("article_id").agg(F.min("product_group_name").alias("product_group_name"))
+    rows = accepted(spark, data_dir).join(groups, "article_id")
     recommendations.article_recommendations(rows, register, cutoff).write.parquet(f"{out_dir}/articles")
     recommended = spark.read.parquet(f"{out_dir}/articles")
     recommendations.recommendation_reach(recommended, rows, cutoff).write.parquet(f"{out_dir}/reach")
