@@ -22,6 +22,21 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def _reads_the_log(df) -> bool:
+    return "purchases.parquet" in _plan(df)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales.monthly_trend,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_all_comparisons_use_the_written_sums(spark, small_dir, job):
+    assert not _reads_the_log(job(spark, small_dir))
+
+
 def test_variants_of_customer_ids_are_never_broadcast(spark):
     # Ids made up for the test.
     register = fx.customers(spark, [(c, "ACTIVE", 30.0, "1") for c in ("abcdef", "abXdef", "", "x", "zzzzzz")])
@@ -33,3 +48,15 @@ def test_variants_of_customer_ids_are_never_broadcast(spark):
         ("abcdeg", "abcdef", 1), ("bcdef", "abcdef", 1), ("abcdeff", "abcdef", 1), ("ABCDEF", "abcdef", 0),
         ("ABCDEF", "abXdef", 1), ("y", "x", 1), ("y", "", 1),
     }
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Joins as planned for tables too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_accepted_purchases_meet_the_catalogue_unshuffled(spark, large_tables):
+    assert "BroadcastHashJoin" in _plan(cleanse.accepted_purchases(*fx.inputs(spark)))

@@ -6,6 +6,7 @@ Aggregations run with map-side partial aggregation; distinct buyer counts
 are split by (group, customer) first, so a hot month or channel does not
 land in one task.  Windows run only on already aggregated rows whose count
 is bounded by the calendar span (days, weeks or months), never on facts.
+A series that is compared with itself is written first, so the log is read once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from vitrine.functions.dates import (
 from vitrine.functions.numeric import safe_divide
 from vitrine.operators.cleanse import ACCEPTED_SQL_CTE
 from vitrine.schemas import CHANNELS
+from vitrine.workspace import settle
 
 
 def channel_name(c: Column | str) -> Column:
@@ -129,6 +131,7 @@ def monthly_trend(accepted: DataFrame) -> DataFrame:
     """Every calendar month from the first to the last month with sales, empty months
     included, with prior-year sales and year-over-year growth."""
     monthly = accepted.groupBy(month_start("purchase_date").alias("m")).agg(*sales_measures())
+    monthly = settle(monthly, "monthly-sales")
     prior = monthly.select(shift_months("m", 12).alias("m"), F.col("sales").alias("prior_year_sales"))
     out = month_spine(monthly).join(monthly, "m", "left").join(prior, "m", "left")
     return out.select(
