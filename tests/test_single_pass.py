@@ -50,6 +50,21 @@ def test_variants_of_customer_ids_are_never_broadcast(spark):
     }
 
 
+def test_export_digest_tells_rows_apart(spark):
+    def digest(rows):
+        return exports._digest(spark.createDataFrame(rows, "a string, b string, n double"))
+
+    rows = [("x", None, 1.0), ("x", None, 1.0), ("y", "", None)]
+    assert digest(rows) == digest(rows[::-1])
+    others = (
+        [(None, "x", 1.0), ("x", None, 1.0), ("y", "", None)],
+        [("x", None, 1.0), ("y", "", None), ("y", "", None)],
+        [("x", None, 1.0), ("x", None, 1.0), ("y", None, None)],
+        rows[1:],
+    )
+    assert all(digest(rows) != digest(other) for other in others)
+
+
 @pytest.fixture()
 def large_tables(spark):
     """Joins as planned for tables too large to be sent to every task."""
