@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import week_start
+from vitrine.workspace import settle
 
 # The functions run in Spark's workers, where this package may not be installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,12 +75,13 @@ def sales_trend_breaks(accepted_articles: DataFrame) -> DataFrame:
 
     Only whole weeks within the data count, Monday to Sunday; weeks without sales have 0.
     Sales are summed per group and week by Spark, so a group's series is bounded by the
-    span of the dates.
+    span of the dates.  The sums are written, so the log is read once.
     """
     schema = "product_group_name string, start_week date, end_week date, mean_change double"
     weekly = accepted_articles.groupBy("product_group_name", week_start("purchase_date").alias("week")).agg(
         F.sum("price").alias("sales"), F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last")
     )
+    weekly = settle(weekly, "weekly-group-sales")
     earliest, latest = weekly.agg(F.min("first"), F.max("last")).first()
     if earliest is None:
         return weekly.sparkSession.createDataFrame([], schema)
