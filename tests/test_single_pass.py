@@ -38,6 +38,16 @@ def test_all_comparisons_use_the_written_sums(spark, small_dir, job):
     assert not _reads_the_log(job(spark, small_dir))
 
 
+def test_recommendations_use_the_written_purchases(spark, small_dir, monkeypatch):
+    seen = []
+    recommend = recommendations.article_recommendations
+    monkeypatch.setattr(
+        recommendations, "article_recommendations", lambda rows, *rest: seen.append(rows) or recommend(rows, *rest)
+    )
+    reports.article_recommendations(spark, small_dir)
+    assert len(seen) == 1 and not _reads_the_log(seen[0])
+
+
 def test_variants_of_customer_ids_are_never_broadcast(spark):
     # Ids made up for the test.
     register = fx.customers(spark, [(c, "ACTIVE", 30.0, "1") for c in ("abcdef", "abXdef", "", "x", "zzzzzz")])
