@@ -30,6 +30,7 @@ def _reads_the_log(df) -> bool:
     "job",
     [
         sales.monthly_trend,
+        reports.sales_forecast_by_group,
         reports.sales_trend_breaks,
     ],
     ids=lambda job: job.__name__,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import month_key, month_start, shift_months
 from vitrine.functions.numeric import safe_divide
 from vitrine.operators.cleanse import ACCEPTED_SQL_CTE
+from vitrine.workspace import settle
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps every
 # month well inside a 5% error.
@@ -75,12 +76,15 @@ def sales_forecast_by_group(
     day).  Without sales a year back it falls back to a least-squares trend
     over the last ``trend_months`` months.  Months without sales count as 0
     from the group's first month on; forecasts are never negative.
+
+    Sales per group and month are written, and all else is computed from them, so the
+    log is read once.
     """
     monthly = accepted_articles.groupBy(
         "product_group_name", month_start("purchase_date").alias("m")
-    ).agg(F.sum("price").alias("sales"))
-    bounds = accepted_articles.agg(F.max("purchase_date").alias("d"))
-    last_day_seen = bounds.select("d").scalar()
+    ).agg(F.sum("price").alias("sales"), F.max("purchase_date").alias("last_day"))
+    monthly = settle(monthly, "monthly-group-sales")
+    last_day_seen = monthly.agg(F.max("last_day")).scalar()
     last_m = F.trunc(last_day_seen, "month")
     complete_end = F.when(last_day_seen == F.last_day(last_day_seen), last_m).otherwise(shift_months(last_m, -1))
     firsts = monthly.groupBy("product_group_name").agg(F.min("m").alias("first_m"))
