@@ -30,6 +30,7 @@ def _reads_the_log(df) -> bool:
     "job",
     [
         sales.monthly_trend,
+        sales.daily_sales_with_prior_year,
         reports.sales_forecast_by_group,
         reports.sales_trend_breaks,
     ],

@@ -165,7 +165,7 @@ LEFT JOIN monthly p ON p.m = CAST(s.m - INTERVAL 12 MONTH AS DATE)
 
 def daily_sales_with_prior_year(accepted: DataFrame) -> DataFrame:
     """Sales per date beside the sales of the same date a year earlier (29 Feb looks up 28 Feb)."""
-    daily = accepted.groupBy("purchase_date").agg(F.sum("price").alias("sales"))
+    daily = settle(accepted.groupBy("purchase_date").agg(F.sum("price").alias("sales")), "daily-sales")
     prior = daily.select(
         F.col("purchase_date").alias("_prior_date"), F.col("sales").alias("prior_year_sales")
     )
