@@ -78,6 +78,27 @@ def test_export_digest_tells_rows_apart(spark):
     assert all(digest(rows) != digest(other) for other in others)
 
 
+def test_only_high_priorities_are_ranked_for_a_sample(spark):
+    day = dt.datetime(2020, 1, 1)
+    log = spark.range(3000).select(
+        F.lit(day).cast("timestamp_ntz").alias("t_dat"),
+        F.col("id").cast("string").alias("customer_id"),
+        F.lit(1).cast("long").alias("article_id"),
+        F.lit(2.0).alias("price"),
+        F.lit(1).cast("byte").alias("sales_channel_id"),
+        F.lit(day).cast("timestamp_ntz").alias("ingest_ts"),
+    )
+    counts = weighted_sample.count_copies(log).select(
+        F.lit("2020-01").alias("month"), weighted_sample._priority(42, F.lit(1)).alias("_first")
+    )
+    bound = weighted_sample._bounds(counts, 20).first()["_bound"]
+    priorities = sorted((r["_first"] for r in counts.collect()), reverse=True)
+    assert priorities[40] < bound <= priorities[20]
+    sample = weighted_sample.fixed_size_sales_sample(log, 20).collect()
+    assert len(sample) == 20
+    assert all(r["sales_weight"] == pytest.approx(priorities[20]) for r in sample)
+
+
 @pytest.fixture()
 def large_tables(spark):
     """Joins as planned for tables too large to be sent to every task."""
