@@ -109,3 +109,11 @@ def large_tables(spark):
 
 def test_accepted_purchases_meet_the_catalogue_unshuffled(spark, large_tables):
     assert "BroadcastHashJoin" in _plan(cleanse.accepted_purchases(*fx.inputs(spark)))
+
+
+def test_new_facts_meet_the_article_keys_unshuffled(spark, large_tables):
+    log, articles, customers = fx.inputs(spark)
+    keyed = star.fact_rows(
+        log, articles.selectExpr("article_id", "1 AS article_key"), customers.selectExpr("customer_id", "1 AS customer_key")
+    )
+    assert "BroadcastHashJoin" in _plan(keyed)
