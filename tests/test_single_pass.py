@@ -32,6 +32,7 @@ def _reads_the_log(df) -> bool:
         sales.monthly_trend,
         sales.daily_sales_with_prior_year,
         sales.year_to_date_sales,
+        sales.rolling_28_day_sales,
         reports.sales_forecast_by_group,
         reports.sales_trend_breaks,
     ],
