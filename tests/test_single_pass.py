@@ -35,6 +35,7 @@ def _reads_the_log(df) -> bool:
         sales.rolling_28_day_sales,
         reports.sales_forecast_by_group,
         reports.sales_trend_breaks,
+        reports.approx_heavy_articles,
     ],
     ids=lambda job: job.__name__,
 )

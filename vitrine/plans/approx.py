@@ -44,11 +44,12 @@ def approx_heavy_articles(accepted: DataFrame, min_share: float = 0.01) -> DataF
     """Articles that each take at least ``min_share`` of all units.
 
     Units per article are counted exactly with map-side partial aggregation,
-    which is as cheap as a sketch and leaves no error; the total is a scalar
-    subquery over the same rows.
+    which is as cheap as a sketch and leaves no error.  The counts are written, and
+    their total is taken from them, so the log is read once.
     """
-    total = accepted.agg(F.count(F.lit(1))).scalar()
     units = accepted.groupBy("article_id").agg(F.count(F.lit(1)).cast("double").alias("approx_units"))
+    units = settle(units, "article-units")
+    total = units.agg(F.sum("approx_units")).scalar()
     share = F.col("approx_units") / total
     return units.where(share >= min_share).select("article_id", "approx_units", share.alias("share"))
 
