@@ -114,6 +114,10 @@ def test_accepted_purchases_meet_the_catalogue_unshuffled(spark, large_tables):
     assert "BroadcastHashJoin" in _plan(cleanse.accepted_purchases(*fx.inputs(spark)))
 
 
+def test_stored_facts_meet_the_catalogue_unshuffled(spark, large_tables):
+    assert "BroadcastHashJoin" in _plan(fact_store.month_rows(*fx.inputs(spark), "2020-03"))
+
+
 def test_new_facts_meet_the_article_keys_unshuffled(spark, large_tables):
     log, articles, customers = fx.inputs(spark)
     keyed = star.fact_rows(
