@@ -43,6 +43,14 @@ def test_all_comparisons_use_the_written_sums(spark, small_dir, job):
     assert not _reads_the_log(job(spark, small_dir))
 
 
+def test_repurchase_histories_use_the_written_visits(spark, small_dir, monkeypatch):
+    seen = []
+    histories = returning._histories
+    monkeypatch.setattr(returning, "_histories", lambda visits, dates: seen.append(visits) or histories(visits, dates))
+    reports.repurchase_scores(spark, small_dir)
+    assert seen and not any(_reads_the_log(visits) for visits in seen)
+
+
 def test_recommendations_use_the_written_purchases(spark, small_dir, monkeypatch):
     seen = []
     recommend = recommendations.article_recommendations

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.cleanse import ACCEPTED_SQL_CTE
 from vitrine.schemas import ONLINE
+from vitrine.workspace import settle
 
 #: Days within which a buyer is to come back.
 HORIZON = 90
@@ -77,14 +78,16 @@ def repurchase_scores(accepted: DataFrame, cutoff: dt.date | None = None) -> Dat
     dates and from who came back within 90 days of each, so no row after the cutoff
     changes a score.  By default the cutoff lies 90 days before the latest purchase.
     With a history shorter than that, nothing can be learned and every score is 0.5.
+    The visits are written, so the log is read once.
     """
     visits = accepted.groupBy("customer_id", "purchase_date").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("price").alias("spend"),
         F.count_if(F.col("sales_channel_id") == ONLINE).alias("online"),
     )
+    visits = settle(visits, "visits")
     if cutoff is None:
-        latest = accepted.agg(F.max("purchase_date")).first()[0]
+        latest = visits.agg(F.max("purchase_date")).first()[0]
         if latest is None:
             return accepted.selectExpr("customer_id", "0.5D AS score", "false AS bought").limit(0)
         cutoff = latest - dt.timedelta(days=HORIZON)
