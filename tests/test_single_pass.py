@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.jobs import reports, sales
 from vitrine.operators import cleanse
-from vitrine.plans import exports, fact_store, recommendations, repairs, returning, star, weighted_sample
+from vitrine.plans import buyer_periods, exports, fact_store, recommendations, repairs, returning, star, weighted_sample
 
 
 def _plan(df) -> str:
@@ -112,8 +112,8 @@ def test_only_high_priorities_are_ranked_for_a_sample(spark):
 
 @pytest.fixture()
 def large_tables(spark):
-    """Joins as planned for tables too large to be sent to every task."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Joins as planned for tables too large for Spark to send them to every task by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -132,3 +132,10 @@ def test_new_facts_meet_the_article_keys_unshuffled(spark, large_tables):
         log, articles.selectExpr("article_id", "1 AS article_key"), customers.selectExpr("customer_id", "1 AS customer_key")
     )
     assert "BroadcastHashJoin" in _plan(keyed)
+
+
+def test_buyers_are_dealt_out_before_dates_are_repeated_per_slice(spark):
+    rows = cleanse.accepted_with_articles(*fx.inputs(spark))
+    held = buyer_periods._held(rows.unionByName(rows))
+    assert held.rdd.getNumPartitions() == 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert held.count() == rows.select("customer_id", "purchase_date", "sales_channel_id", "product_group_name").distinct().count()

@@ -21,6 +21,17 @@ from vitrine.plans.sales import channel_name
 PERIOD_DAYS = (7, 28, 365)
 
 
+def _held(accepted_articles: DataFrame) -> DataFrame:
+    """Each buyer's purchase dates per channel and product group, once each, dealt out by buyer.
+
+    A row counts in three slices, so there are three times the usual partitions: a task
+    then sorts no more rows than it was dealt elsewhere.
+    """
+    spark = accepted_articles.sparkSession
+    rows = accepted_articles.select("customer_id", F.col("purchase_date").alias("date"), "sales_channel_id", "product_group_name")
+    return rows.distinct().repartition(3 * int(spark.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+
+
 def summarise_buyers(accepted_articles: DataFrame, folder: str) -> DataFrame:
     """Write the summary (slice, value, date, previous, buyers) under a new ``folder`` and return it.
 
@@ -37,10 +48,12 @@ def summarise_buyers(accepted_articles: DataFrame, folder: str) -> DataFrame:
         label("channel_name", channel_name("sales_channel_id")),
         label("product_group_name", F.col("product_group_name")),
     )
-    dates = accepted_articles.select("customer_id", F.col("purchase_date").alias("date"), F.explode(labels).alias("of"))
-    dates = dates.select("customer_id", "of.*", "date").distinct()
+    dates = _held(accepted_articles).select("customer_id", "date", F.explode(labels).alias("of"))
+    dates = dates.select("customer_id", "of.*", "date")
     before = F.lag("date").over(Window.partitionBy("customer_id", "slice", "value").orderBy("date"))
     summary = dates.select("slice", "value", "date", before.alias("previous"))
+    # Purchases of one date in several channels or groups count once.
+    summary = summary.where(F.col("previous").isNull() | (F.col("previous") < F.col("date")))
     summary.groupBy("slice", "value", "date", "previous").agg(F.count(F.lit(1)).alias("buyers")).write.parquet(folder)
     return read_summary(spark, folder)
 
