@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import fixture_tables as fx
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.jobs import reports, sales
 from vitrine.operators import cleanse
-from vitrine.plans import buyer_periods, exports, fact_store, recommendations, repairs, returning, star, weighted_sample
+from vitrine.plans import buyer_periods, exports, fact_store, recommendations, repairs, returning, slices, star, weighted_sample
 
 
 def _plan(df) -> str:
@@ -139,3 +140,13 @@ def test_buyers_are_dealt_out_before_dates_are_repeated_per_slice(spark):
     held = buyer_periods._held(rows.unionByName(rows))
     assert held.rdd.getNumPartitions() == 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert held.count() == rows.select("customer_id", "purchase_date", "sales_channel_id", "product_group_name").distinct().count()
+
+
+def test_tasks_that_sum_slices_grow_in_number_with_the_log(spark, large_tables, monkeypatch):
+    usual, log = int(spark.conf.get("spark.sql.shuffle.partitions")), fx.inputs(spark)
+    accepted = cleanse.accepted_purchases(*log).count()
+    monkeypatch.setattr(slices, "PURCHASES_PER_TASK", 2, raising=False)
+    plan = _plan(slices.measures_by_attribute(*log))
+    # The last shuffles by buyer, one for each side of the join, are those whose rows are summed per slice.
+    parts = [int(n) for n in re.findall(r"Arguments: hashpartitioning\(customer_id#\d+, (\d+)\)", plan)]
+    assert parts.count(usual + -(-accepted // 2)) == 2

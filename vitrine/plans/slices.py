@@ -21,6 +21,9 @@ from vitrine.workspace import run_dir
 PLAIN_ATTRIBUTES = (*ARTICLE_ATTRIBUTES, "age", "postal_code", "channel_name")
 #: Attributes of the purchase date, each with the function that gives its value.
 CALENDAR_ATTRIBUTES = {"year": F.year, "month": F.month, "week": iso_week}
+#: Purchases whose buyers a task takes, on average.  Each adds to a slice of every attribute, and a task holds the
+#: sums of all its slices and buyers in memory.
+PURCHASES_PER_TASK = 100_000
 
 
 def _cell(attribute: str, value: Column, sales: Column, units: Column, prior: Column, new: Column) -> Column:
@@ -52,6 +55,16 @@ def _cells(start: Column) -> Column:
     return F.concat(F.array(*plain, *dated), *before)
 
 
+def _dealt(rows: DataFrame, purchases: int) -> DataFrame:
+    """Rows dealt out by buyer over partitions whose number grows with the log's ``purchases``, so that none grows itself.
+
+    They are more than the usual number: Spark would take a shuffle into the usual number for the
+    one before it, whose partitions it may merge into a few large ones.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(usual + -(-purchases // PURCHASES_PER_TASK), "customer_id")
+
+
 def measures_by_attribute(
     purchases: DataFrame, articles: DataFrame, customers: DataFrame, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
@@ -62,16 +75,19 @@ def measures_by_attribute(
     is new if the first accepted purchase of all history falls on the slice's dates.
 
     The whole log is read once, for each buyer's first date; all else reads only the
-    period and the year before it.  Purchases are summed per slice and buyer first, so
-    neither a slice nor a buyer with very many of them meets in one task.
+    period and the year before it.  Purchases are summed per slice and buyer first, in
+    tasks of bounded size, so a slice with very many of them never meets in one task.
     """
     spark = purchases.sparkSession
     path = run_dir(spark, "buyers")
     accepted_purchases(purchases, articles, customers).groupBy("customer_id").agg(
-        F.min("purchase_date").alias("first_date"), F.max("purchase_date").alias("last_date")
+        F.min("purchase_date").alias("first_date"),
+        F.max("purchase_date").alias("last_date"),
+        F.count(F.lit(1)).alias("purchases"),
     ).write.parquet(path)
     buyers = spark.read.parquet(path)
-    end = end or buyers.agg(F.max("last_date")).first()[0]
+    latest, accepted = buyers.agg(F.max("last_date"), F.coalesce(F.sum("purchases"), F.lit(0))).first()
+    end = end or latest
     start = start or trailing_window(end)[0]
     low, high = F.lit(start).cast("date"), F.lit(end).cast("date")
 
@@ -86,8 +102,10 @@ def measures_by_attribute(
         .withColumn("year_later", moved)
         .where(F.col("in_period") | (F.size("year_later") > 0))
         .withColumn("channel_name", channel_name("sales_channel_id"))
-        .join(buyers.select("customer_id", "first_date").join(customer_attributes(customers), "customer_id"), "customer_id")
     )
+    register = buyers.select("customer_id", "first_date").join(customer_attributes(customers), "customer_id")
+    # Both sides are dealt out: a join takes over the partitions of a side that isn't.
+    rows = _dealt(rows, accepted).join(_dealt(register, accepted), "customer_id")
     per_buyer = (
         rows.select("customer_id", F.inline(_cells(low)))
         .groupBy("attribute", "value", "customer_id")
