@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.jobs import reports, sales
+from vitrine.jobs import star as star_jobs
 from vitrine.operators import cleanse
 from vitrine.plans import buyer_periods, exports, fact_store, recommendations, repairs, returning, slices, star, weighted_sample
 
@@ -150,3 +151,13 @@ def test_tasks_that_sum_slices_grow_in_number_with_the_log(spark, large_tables,
     # The last shuffles by buyer, one for each side of the join, are those whose rows are summed per slice.
     parts = [int(n) for n in re.findall(r"Arguments: hashpartitioning\(customer_id#\d+, (\d+)\)", plan)]
     assert parts.count(usual + -(-accepted // 2)) == 2
+
+
+def test_a_new_store_knows_its_latest_month_without_the_log(spark, scratch, monkeypatch):
+    for name, table in zip(("purchases", "articles", "customers"), fx.inputs(spark), strict=True):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    swapped, replace = [], fact_store.replace_month_facts
+    monkeypatch.setattr(fact_store, "months_of", lambda *_: pytest.fail("the log was read again for its months"))
+    monkeypatch.setattr(fact_store, "replace_month_facts", lambda *args: swapped.append(args[-1]) or replace(*args))
+    months = [r["month"] for r in star_jobs.replace_month_facts(spark, scratch).collect()]
+    assert swapped == [max(months)] == ["2020-08"]
