@@ -43,6 +43,15 @@ def test_replace_month_fixes_a_doubled_month(spark, scratch):
     assert _summary(fact_store.store_summary(spark, store)) == expected
 
 
+def test_a_month_without_purchases_is_emptied(spark, scratch):
+    p, a, c = fx.inputs(spark)
+    store = f"{scratch}/store"
+    fact_store.load_by_month(p, a, c, store)
+    others = [row for row in _summary(fact_store.store_summary(spark, store)) if row[0] != "2020-03"]
+    fact_store.replace_month_facts(p.where("month(t_dat) <> 3"), a, c, store, "2020-03")
+    assert _summary(fact_store.store_summary(spark, store)) == others
+
+
 def test_stream_restart_neither_loses_nor_duplicates(spark, scratch):
     p, a, c = fx.inputs(spark)
     landing = f"{scratch}/landing"

@@ -161,3 +161,16 @@ def test_a_new_store_knows_its_latest_month_without_the_log(spark, scratch, monk
     monkeypatch.setattr(fact_store, "replace_month_facts", lambda *args: swapped.append(args[-1]) or replace(*args))
     months = [r["month"] for r in star_jobs.replace_month_facts(spark, scratch).collect()]
     assert swapped == [max(months)] == ["2020-08"]
+
+
+def test_stored_facts_are_not_shuffled_by_month(spark, scratch, large_tables, monkeypatch):
+    log = fx.inputs(spark)
+    frame, plans = type(log[0]), []
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda self: plans.append(_plan(self)) or write(self)))
+    fact_store.load_by_month(*log, f"{scratch}/store")
+    fact_store.replace_month_facts(*log, f"{scratch}/store", "2020-03")
+    joined = [plan for plan in plans if "LeftSemi" in plan]
+    # One write for the load and one for the rebuilt month join the log; what they wrote is then swapped in.
+    assert len(joined) == 2
+    assert {key for plan in joined for key in re.findall(r"hashpartitioning\((\w+)#", plan)} == {"article_id", "customer_id"}

@@ -1,7 +1,8 @@
 """A month-partitioned fact store that loads, resumes and replaces one month at a time.
 
 Facts are accepted purchase rows stored under one folder per purchase month.
-The log is read once per load into a month-split staging area; each month
+The log is read once per load into a month-split staging area, where the tasks
+that checked the rows write them, without a further shuffle; each month
 is then written with dynamic partition overwrite, which stages the
 month's files and swaps the month folder in as one unit, so a month is
 never left half written and rewriting a month replaces it whole.  A commit
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.cleanse import accepted_purchases
+from vitrine.workspace import size
 
 FACT_STORE_SCHEMA = T.StructType(
     [
@@ -38,6 +40,9 @@ FACT_STORE_SCHEMA = T.StructType(
 )
 COMMIT_SCHEMA = "month string, committed_at timestamp, open boolean"
 
+# Staged bytes of a month per task, and so per file, that writes it into the store.
+BYTES_PER_FILE = 8 << 20
+
 
 def store_rows(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
     """Accepted purchases in the store's layout, with the month to partition by."""
@@ -122,6 +127,22 @@ def store_summary(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def _stage(rows: DataFrame, store: str) -> tuple[str, DataFrame]:
+    """Write rows under one folder per month in the store's hidden staging area; returns its path and the rows read back.
+
+    Each task writes the months it holds, so a month may lie in many small files until it is swapped in.
+    """
+    staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
+    rows.write.option("compression", "zstd").partitionBy("month").parquet(staging)
+    return staging, read_store(rows.sparkSession, staging)
+
+
+def _staged_month(staged: DataFrame, staging: str, month: str) -> DataFrame:
+    """A staged month's rows, with its small files merged into few partitions."""
+    files = 1 + size(staged.sparkSession, f"{staging}/month={month}") // BYTES_PER_FILE
+    return staged.where(F.col("month") == month).coalesce(files)
+
+
 def _staged_months(staged: DataFrame) -> list[str]:
     """Month folders of a staged dataset, from its file listing (no data is read)."""
     months = set()
@@ -150,19 +171,15 @@ def load_by_month(
     """
     spark = purchases.sparkSession
     done = committed_months(spark, store)
-    staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
     rows = store_rows(purchases, articles, customers).where(~F.col("month").isin(sorted(done)))
-    rows.hint("rebalance", "month").write.mode(
-        "overwrite"
-    ).partitionBy("month").parquet(staging)
-    staged = read_store(spark, staging)
+    staging, staged = _stage(rows, store)
     todo = [m for m in _staged_months(staged) if m not in done]
     if max_months is not None:
         todo = todo[:max_months]
     for month in todo:
         # Staged month folders exist only for months with rows.
         _record(spark, store, month, True)
-        replace_month(staged.where(F.col("month") == month), store, month, may_be_empty=False)
+        replace_month(_staged_month(staged, staging, month), store, month, may_be_empty=False)
         _record(spark, store, month, False)
     return todo
 
@@ -176,10 +193,15 @@ def months_of(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -
 def replace_month_facts(
     purchases: DataFrame, articles: DataFrame, customers: DataFrame, store: str, month: str
 ) -> None:
-    """Rebuild one month's facts from the log and swap them in; other months stay as they were."""
-    _record(purchases.sparkSession, store, month, True)
-    replace_month(month_rows(purchases, articles, customers, month), store, month)
-    _record(purchases.sparkSession, store, month, False)
+    """Rebuild one month's facts from the log and swap them in; other months stay as they were.
+
+    The month is staged first, so that the log is joined once and the old facts stay until the new ones are complete.
+    """
+    spark = purchases.sparkSession
+    staging, staged = _stage(month_rows(purchases, articles, customers, month), store)
+    _record(spark, store, month, True)
+    replace_month(_staged_month(staged, staging, month), store, month)
+    _record(spark, store, month, False)
 
 
 STORE_SUMMARY_SQL_BODY = """
